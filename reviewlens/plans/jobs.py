@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import helpfulness, scores, words
-from reviewlens.sources.tables import read_reviews
+from reviewlens.operators import evaluation, graph, helpfulness, pagerank, scores, words
+from reviewlens.sources.tables import read_holdout, read_reviews
 
 # Parameters of the standard command list.
 TOP_K_PRODUCTS = 4
@@ -113,3 +113,83 @@ def top_words_of_top_products(spark: SparkSession, tables: str, y: int = TOP_Y_P
 def top_words_per_top_product(spark: SparkSession, tables: str, y: int = TOP_Y_PRODUCTS,
                               x: int = TOP_X_WORDS) -> DataFrame:
     return words.top_words_per_top_product(read_reviews(spark, tables), y, x)
+
+
+# Ranking evaluation of the training-mean baseline against the holdout reviews.
+
+def relevant_items(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.relevant_items(read_holdout(spark, tables))
+
+
+def evaluation_users(spark: SparkSession, tables: str) -> DataFrame:
+    relevant = evaluation.relevant_items(read_holdout(spark, tables))
+    return evaluation.evaluation_users(read_reviews(spark, tables), relevant)
+
+
+def rank_predictions_by_mean(spark: SparkSession, tables: str) -> DataFrame:
+    train = read_reviews(spark, tables)
+    relevant = evaluation.relevant_items(read_holdout(spark, tables))
+    users = evaluation.evaluation_users(train, relevant)
+    ranking = evaluation.mean_score_ranking(train)
+    return evaluation.rank_unseen_by_global(train, users, ranking)
+
+
+def _mean_hits(spark: SparkSession, tables: str) -> DataFrame:
+    train = read_reviews(spark, tables)
+    relevant = evaluation.relevant_items(read_holdout(spark, tables))
+    return evaluation.hit_positions(train, relevant, evaluation.mean_score_ranking(train))
+
+
+def average_precision_by_mean(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.average_precision(_mean_hits(spark, tables))
+
+
+def map_by_training_mean(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.mean_average_precision(evaluation.average_precision(_mean_hits(spark, tables)))
+
+
+def map_truncated_by_mean(spark: SparkSession, tables: str) -> DataFrame:
+    ap = evaluation.average_precision(_mean_hits(spark, tables), truncate=True)
+    return evaluation.mean_average_precision(ap)
+
+
+# The co-review graph of reviewers.
+
+PAGERANK_ROUNDS = 100
+TOP_K_REVIEWERS = 100
+PAGERANK_TOLERANCE = 1e-10
+
+
+def co_review_edges(spark: SparkSession, tables: str) -> DataFrame:
+    return graph.co_review_edges(read_reviews(spark, tables))
+
+
+def co_review_adjacency(spark: SparkSession, tables: str) -> DataFrame:
+    return graph.co_review_adjacency(graph.co_review_edges(read_reviews(spark, tables)))
+
+
+def reviewer_co_review_degree(spark: SparkSession, tables: str) -> DataFrame:
+    return graph.reviewer_degree(graph.co_review_edges(read_reviews(spark, tables)))
+
+
+def co_review_edge_count(spark: SparkSession, tables: str) -> DataFrame:
+    return graph.edge_count(graph.co_review_edges(read_reviews(spark, tables)))
+
+
+def approx_co_review_edge_count(spark: SparkSession, tables: str) -> DataFrame:
+    return graph.approx_edge_count(read_reviews(spark, tables))
+
+
+def pagerank_ranks(spark: SparkSession, tables: str, rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+    return pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
+
+
+def pagerank_converged(spark: SparkSession, tables: str,
+                       tolerance: float = PAGERANK_TOLERANCE) -> DataFrame:
+    return pagerank.reviewer_pagerank(read_reviews(spark, tables), tolerance=tolerance)
+
+
+def top_reviewers(spark: SparkSession, tables: str, k: int = TOP_K_REVIEWERS,
+                  rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+    ranks = pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
+    return pagerank.top_ranked(ranks, k)
