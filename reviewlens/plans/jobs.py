@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import evaluation, graph, helpfulness, pagerank, scores, words
-from reviewlens.sources.tables import read_holdout, read_reviews
+from reviewlens.plans import ingest
+from reviewlens.session import work_dir
+from reviewlens.sources import review_lines
+from reviewlens.sources.tables import read_holdout, read_reviews, read_table
 
 # Parameters of the standard command list.
 TOP_K_PRODUCTS = 4
@@ -193,3 +196,36 @@ def top_reviewers(spark: SparkSession, tables: str, k: int = TOP_K_REVIEWERS,
                   rounds: int = PAGERANK_ROUNDS) -> DataFrame:
     ranks = pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
     return pagerank.top_ranked(ranks, k)
+
+
+# Ingest of delivered review files.
+
+def ingest_review_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Parse the delivered lines into a new store; the parsed rows."""
+    store = work_dir(spark, "review-store")
+    ingest.load_lines(read_table(spark, tables, "review_lines"), store)
+    return ingest.stored_reviews(spark, store)
+
+
+def quarantine_review_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Parse the delivered lines into a new store; the quarantined lines."""
+    store = work_dir(spark, "review-store")
+    ingest.load_lines(read_table(spark, tables, "review_lines"), store)
+    return ingest.stored_quarantine(spark, store)
+
+
+def ingest_review_files_strict(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed rows, or an error naming a bad line when any line fails to parse."""
+    return review_lines.parsed_reviews_strict(read_table(spark, tables, "review_lines"))
+
+
+def load_review_files_once(spark: SparkSession, tables: str) -> DataFrame:
+    """The review table after loading the delivered files into a new store.
+
+    The load runs twice to show that a rerun adds nothing.
+    """
+    store = work_dir(spark, "review-store")
+    lines = read_table(spark, tables, "review_lines")
+    ingest.load_lines(lines, store)
+    ingest.load_lines(lines, store)
+    return ingest.review_table_after_load(read_reviews(spark, tables), store)
