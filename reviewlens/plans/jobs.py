@@ -9,11 +9,13 @@ command list (top 4 by average, threshold 20, top 100 words, ...).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlens.operators import evaluation, graph, helpfulness, pagerank, scores, words
-from reviewlens.plans import ingest
+from reviewlens.operators import (evaluation, graph, helpfulness, pagerank, ranking, recommend,
+                                  scores, words)
+from reviewlens.plans import ingest, reports
 from reviewlens.session import work_dir
-from reviewlens.sources import review_lines
+from reviewlens.sources import requests, review_lines
 from reviewlens.sources.tables import read_holdout, read_reviews, read_table
 
 # Parameters of the standard command list.
@@ -229,3 +231,89 @@ def load_review_files_once(spark: SparkSession, tables: str) -> DataFrame:
     ingest.load_lines(lines, store)
     ingest.load_lines(lines, store)
     return ingest.review_table_after_load(read_reviews(spark, tables), store)
+
+
+# Recommendations from the ALS factor model.
+
+TOP_N_RECOMMENDATIONS = 10
+
+
+def _requests(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "review_requests")
+
+
+def _product_positions(reviews: DataFrame) -> DataFrame:
+    products = ranking.dense_index(reviews, "product_id", "product-index")
+    return products.select(F.col("id").alias("product_id"), (F.col("idx") + 1).alias("position"))
+
+
+def index_ids(spark: SparkSession, tables: str) -> DataFrame:
+    return recommend.index_table(*recommend.index_ids(read_reviews(spark, tables)))
+
+
+def build_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    r = read_reviews(spark, tables)
+    return recommend.build_ratings(r, *recommend.index_ids(r))
+
+
+def train_als(spark: SparkSession, tables: str) -> DataFrame:
+    """The fitted factors, one row per user and per product."""
+    return recommend.train_als(read_reviews(spark, tables)).factor_rows()
+
+
+def known_users(spark: SparkSession, tables: str) -> DataFrame:
+    return requests.known_users(read_reviews(spark, tables), _requests(spark, tables))
+
+
+def candidate_products(spark: SparkSession, tables: str) -> DataFrame:
+    r = read_reviews(spark, tables)
+    users = requests.known_users(r, _requests(spark, tables))
+    return recommend.candidate_products(r, users, _product_positions(r))
+
+
+def unseen_products(spark: SparkSession, tables: str) -> DataFrame:
+    r = read_reviews(spark, tables)
+    users = requests.known_users(r, _requests(spark, tables))
+    return recommend.unseen_products(r, users, _product_positions(r))
+
+
+def predict_scores(spark: SparkSession, tables: str) -> DataFrame:
+    r = read_reviews(spark, tables)
+    users = requests.known_users(r, _requests(spark, tables))
+    return recommend.scored_pairs(recommend.train_als(r), r, users)
+
+
+def recommend_requested_users(spark: SparkSession, tables: str,
+                              n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    r = read_reviews(spark, tables)
+    users = requests.known_users(r, _requests(spark, tables))
+    return recommend.recommend(recommend.train_als(r), r, users, n)
+
+
+def recommend_excluding_seen(spark: SparkSession, tables: str,
+                             n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    r = read_reviews(spark, tables)
+    users = requests.known_users(r, _requests(spark, tables))
+    return recommend.recommend(recommend.train_als(r), r, users, n, exclude_seen=True)
+
+
+def recommend_all_users(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    r = read_reviews(spark, tables)
+    users = r.select("user_id").distinct()
+    return recommend.recommend(recommend.train_als(r), r, users, n, exclude_seen=True)
+
+
+def recommendation_report(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    r = read_reviews(spark, tables)
+    users = requests.known_users(r, _requests(spark, tables))
+    recs = recommend.recommend(recommend.train_als(r), r, users, n)
+    return reports.recommendation_blocks(recs, users)
+
+
+def als_map_evaluation(spark: SparkSession, tables: str) -> DataFrame:
+    train = read_reviews(spark, tables)
+    relevant = evaluation.relevant_items(read_holdout(spark, tables))
+    users = evaluation.evaluation_users(train, relevant)
+    ranked = recommend.rank_all_unseen(recommend.train_als(train), train, users)
+    hits = evaluation.ranked_hits(ranked, relevant)
+    return evaluation.mean_average_precision(evaluation.average_precision(hits))
