@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import (evaluation, graph, helpfulness, pagerank, ranking, recommend,
+from reviewlens.operators import (approx, evaluation, graph, helpfulness, pagerank, ranking, recommend,
                                   scores, words)
+from reviewlens.plans import command_report as command_report_job
 from reviewlens.plans import ingest, reports
 from reviewlens.session import work_dir
-from reviewlens.sources import requests, review_lines
+from reviewlens.sources import commands, requests, review_lines
 from reviewlens.sources.tables import read_holdout, read_reviews, read_table
 
 # Parameters of the standard command list.
@@ -317,3 +318,43 @@ def als_map_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     ranked = recommend.rank_all_unseen(recommend.train_als(train), train, users)
     hits = evaluation.ranked_hits(ranked, relevant)
     return evaluation.mean_average_precision(evaluation.average_precision(hits))
+
+
+# Command files and text reports.
+
+def parse_command_files(spark: SparkSession, tables: str) -> DataFrame:
+    return commands.parse_command_files(read_table(spark, tables, "command_lines"))
+
+
+def command_report(spark: SparkSession, tables: str) -> DataFrame:
+    return command_report_job.command_report(read_reviews(spark, tables),
+                                             read_table(spark, tables, "command_lines"))
+
+
+def query_report_lines(spark: SparkSession, tables: str, k: int = TOP_K_PRODUCTS) -> DataFrame:
+    top = scores.top_products_by_review_count(read_reviews(spark, tables), k)
+    return reports.review_count_lines(top, k)
+
+
+def reviewer_pagerank_report(spark: SparkSession, tables: str, k: int = TOP_K_REVIEWERS,
+                             rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+    ranks = pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
+    return reports.pagerank_lines(pagerank.top_ranked(ranks, k))
+
+
+# Approximate answers with stated error bounds.
+
+def approx_product_count(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_distinct(read_reviews(spark, tables), "product_id", "product_count_estimate")
+
+
+def approx_user_count(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_distinct(read_reviews(spark, tables), "user_id", "user_count_estimate")
+
+
+def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.heavy_hitter_words(read_reviews(spark, tables))
+
+
+def approx_product_review_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.product_review_counts(read_reviews(spark, tables))

@@ -69,3 +69,15 @@ def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "holdout_reviews")
+
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 64) -> DataFrame:
+    """A file stream over ``path``: a folder that receives new parquet files, or a
+    single parquet file (streamed from its folder, filtered to its name)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)
