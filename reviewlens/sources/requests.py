@@ -19,3 +19,10 @@ def known_users(reviews: DataFrame, requests: DataFrame) -> DataFrame:
     """Requested users that have reviews, each once; others are dropped silently."""
     names = requested_users(requests).select("user_id").distinct()
     return names.join(reviews.select("user_id"), "user_id", "left_semi")
+
+
+# Reference statement (DuckDB dialect).
+KNOWN_USERS_SQL = """
+SELECT DISTINCT requested_user AS user_id FROM review_requests
+WHERE line_no >= 3 AND requested_user IN (SELECT user_id FROM reviews)
+"""

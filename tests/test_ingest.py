@@ -83,3 +83,21 @@ def test_load_resumes_after_partial_delivery(spark, odd):
     assert ingest.stored_reviews(spark, store).count() == rl.parsed_reviews(lines).count()
     keys = ingest.stored_reviews(spark, store).select("file_name", "line_no")
     assert keys.count() == keys.distinct().count()
+
+
+from reviewlens.sources.commands import PARSE_COMMAND_FILES_SQL  # noqa: E402
+from tests.conftest import duck_rows, same_rows  # noqa: E402
+
+SQL_CASES = [
+    (jobs.ingest_review_files, rl.PARSED_REVIEWS_SQL),
+    (jobs.quarantine_review_lines, rl.QUARANTINED_LINES_SQL),
+    (jobs.load_review_files_once, rl.REVIEWS_AFTER_LOAD_SQL),
+    (jobs.parse_command_files, PARSE_COMMAND_FILES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_matches_duckdb(spark, request, scale, job, sql):
+    folder = request.getfixturevalue(scale)
+    assert same_rows(spark_rows(job(spark, folder)), duck_rows(folder, sql))

@@ -12,29 +12,10 @@ from reviewlens.sources import requests
 from reviewlens.sources.tables import REVIEW_REQUESTS_SCHEMA, REVIEW_SCHEMA, read_reviews, read_table
 from tests.conftest import duck_rows, same_rows, spark_rows
 
-KNOWN_USERS_SQL = """
-SELECT DISTINCT requested_user AS user_id FROM review_requests
-WHERE line_no >= 3 AND requested_user IN (SELECT user_id FROM reviews)
-"""
-
-CANDIDATE_PRODUCTS_SQL = """
-WITH users AS (""" + KNOWN_USERS_SQL + """)
-SELECT u.user_id, p.product_id FROM users u
-JOIN (SELECT product_id, min(user_id) AS lo, max(user_id) AS hi FROM reviews GROUP BY product_id) p
-  ON NOT (p.lo = u.user_id AND p.hi = u.user_id)
-"""
-
-UNSEEN_PRODUCTS_SQL = """
-WITH users AS (""" + KNOWN_USERS_SQL + """)
-SELECT u.user_id, p.product_id FROM users u JOIN (SELECT DISTINCT product_id FROM reviews) p ON true
-WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.user_id = u.user_id AND r.product_id = p.product_id)
-"""
-
-
 @pytest.mark.parametrize("job,sql", [
-    (jobs.known_users, KNOWN_USERS_SQL),
-    (jobs.candidate_products, CANDIDATE_PRODUCTS_SQL),
-    (jobs.unseen_products, UNSEEN_PRODUCTS_SQL),
+    (jobs.known_users, requests.KNOWN_USERS_SQL),
+    (jobs.candidate_products, recommend.CANDIDATE_PRODUCTS_SQL),
+    (jobs.unseen_products, recommend.UNSEEN_PRODUCTS_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_pairs_match_duckdb(spark, request, scale, job, sql):
