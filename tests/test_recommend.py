@@ -115,3 +115,15 @@ def test_als_map_runs_over_all_evaluation_users(spark, sf001):
     users = jobs.average_precision_by_mean(spark, sf001).count()
     assert 0.0 <= row[0] <= 1.0
     assert row[1] == users
+
+
+@pytest.mark.parametrize("slack", [0, 3, 40])
+@pytest.mark.parametrize("exclude_seen", [False, True])
+def test_blocked_recommendations_equal_exhaustive(spark, sf001, model_and_reviews, slack, exclude_seen):
+    model, r = model_and_reviews
+    users = r.select("user_id").distinct()
+    fast = recommend.recommend(model, r, users, 10, exclude_seen=exclude_seen, slack=slack)
+    full = recommend.recommend_exhaustive(model, r, users, 10, exclude_seen=exclude_seen)
+    a = {(u, pos): p for u, pos, p, _ in spark_rows(fast)}
+    b = {(u, pos): p for u, pos, p, _ in spark_rows(full)}
+    assert a == b
