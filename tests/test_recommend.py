@@ -122,7 +122,8 @@ def test_als_map_runs_over_all_evaluation_users(spark, sf001):
 def test_blocked_recommendations_equal_exhaustive(spark, sf001, model_and_reviews, slack, exclude_seen):
     model, r = model_and_reviews
     users = r.select("user_id").distinct()
-    fast = recommend.recommend(model, r, users, 10, exclude_seen=exclude_seen, slack=slack)
+    fast = recommend.recommend(model, r, users, 10, exclude_seen=exclude_seen, slack=slack,
+                               strategy="blocked")
     full = recommend.recommend_exhaustive(model, r, users, 10, exclude_seen=exclude_seen)
     a = {(u, pos): p for u, pos, p, _ in spark_rows(fast)}
     b = {(u, pos): p for u, pos, p, _ in spark_rows(full)}
