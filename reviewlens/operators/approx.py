@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import materialize
+
 # Relative standard error of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 # Heavy-hitter bounds: every word above SUPPORT * N is reported, none below
@@ -78,12 +80,14 @@ def heavy_hitter_words(reviews: DataFrame, eps: float = EPS, support: float = SU
     if not (0 < eps and floor < support and eps <= (support - floor) / 2):
         raise ValueError("need 0 < eps <= (support - floor) / 2")
     local = reviews.select("review_text").mapInArrow(_local_heavy_words(eps), _LOCAL_SCHEMA)
-    summed = local.groupBy("word").agg(F.sum("local_count").alias("est"), F.sum("words").alias("n"))
-    total = summed.where(F.col("word").isNull()).select(F.col("n").alias("_total"))
-    cut = (floor + support) / 2
-    # One row: a bounded broadcast of the grand total.
-    return (summed.where(F.col("word").isNotNull()).crossJoin(F.broadcast(total))
-            .where(F.col("est") >= F.lit(cut) * F.col("_total"))
+    # At most 1 / eps words per partition plus one total row each: small, so
+    # it is written once and the grand total is read back as one number.
+    summed = materialize(
+        local.groupBy("word").agg(F.sum("local_count").alias("est"), F.sum("words").alias("n")),
+        "heavy-words")
+    total = summed.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
+    cut = (floor + support) / 2 * total
+    return (summed.where(F.col("word").isNotNull() & (F.col("est") >= F.lit(cut)))
             .select("word", F.col("est").cast("long").alias("occurrences_estimate")))
 
 

@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", app_name: str = "reviewlens",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming aggregates keep one row per key; RocksDB keeps that state
+        # off the JVM heap and checkpoints it incrementally.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
