@@ -313,11 +313,7 @@ def recommendation_report(spark: SparkSession, tables: str, n: int = TOP_N_RECOM
 
 def als_map_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     train = read_reviews(spark, tables)
-    relevant = evaluation.relevant_items(read_holdout(spark, tables))
-    users = evaluation.evaluation_users(train, relevant)
-    ranked = recommend.rank_all_unseen(recommend.train_als(train), train, users)
-    hits = evaluation.ranked_hits(ranked, relevant)
-    return evaluation.mean_average_precision(evaluation.average_precision(hits))
+    return recommend.model_map(recommend.train_als(train), train, read_holdout(spark, tables))
 
 
 # Command files and text reports.

@@ -12,6 +12,7 @@ from reviewlens.sources.tables import REVIEW_LINES_SCHEMA, read_reviews, read_ta
 from tests.conftest import spark_rows
 
 T = "\t"
+# A made-up review line in the delivered format.
 GOOD = (f"product/productId: P1{T}review/userId: U1{T}review/profileName: A \"B\"{T}"
         f"review/helpfulness: 1/2{T}review/score: 4.0{T}review/time: 1175817600{T}"
         f"review/summary: Fine: ok{T}review/text: good  film<br /> review/score: 1{T}end ")

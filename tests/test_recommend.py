@@ -128,3 +128,19 @@ def test_blocked_recommendations_equal_exhaustive(spark, sf001, model_and_review
     a = {(u, pos): p for u, pos, p, _ in spark_rows(fast)}
     b = {(u, pos): p for u, pos, p, _ in spark_rows(full)}
     assert a == b
+
+
+def test_crossed_train_and_test_give_map_one_for_any_model(spark):
+    # Made-up crossed split: each user reviews one product in training and the
+    # other in the test set, so the single unseen product is always relevant.
+    train_rows = [("U1", "PA", 4.0), ("U2", "PA", 5.0), ("U3", "PA", 5.0), ("U4", "PA", 5.0),
+                  ("U5", "PB", 4.0), ("U6", "PB", 5.0), ("U7", "PB", 5.0), ("U8", "PB", 4.0)]
+    test_rows = [("U1", "PB", 4.0), ("U2", "PB", 3.0), ("U3", "PB", 4.0), ("U4", "PB", 3.0),
+                 ("U5", "PA", 5.0), ("U6", "PA", 4.0), ("U7", "PA", 5.0), ("U8", "PA", 2.0)]
+
+    def frame(rows):
+        return spark.createDataFrame([(p, u, None, "0/0", s, 0, None, "x") for u, p, s in rows], REVIEW_SCHEMA)
+
+    train, test = frame(train_rows), frame(test_rows)
+    model = recommend.train_als(train, rank=2, iterations=3)
+    assert spark_rows(recommend.model_map(model, train, test)) == [(1.0, 7)]
