@@ -62,8 +62,10 @@ def test_pagerank_small_graph(spark):
 
 
 def test_pagerank_directed_loses_sources_and_sinks(spark):
-    edges = spark.createDataFrame(
-        [("a", "b"), ("a", "c"), ("b", "c"), ("c", "b"), ("c", "d")], "src string, dst string")
+    text = spark.createDataFrame([("a b",), ("a  b",), ("a c",), ("b c",), ("c b",), ("c d",), ("x",)],
+                                 "value string")
+    edges = graph.edges_from_text(text)
+    assert edges.count() == 5
     one = dict(spark_rows(pagerank.pagerank(edges, rounds=1)))
     assert one == pytest.approx({"b": 1.0, "c": 1.425, "d": 0.575})
     two = dict(spark_rows(pagerank.pagerank(edges, rounds=2)))
