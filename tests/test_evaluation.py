@@ -48,3 +48,13 @@ def test_count_before_small_blocks_equals_plain(spark):
     assert small == large
     assert small[("u", 10)] == (5, 4)
     assert small[("v", 7)] == (1, 0)
+
+
+def test_ranked_hits_number_hits_in_rank_order(spark):
+    scored = spark.createDataFrame(
+        [("UA", p, pos) for pos, p in enumerate("ABCDEFG", start=1)] + [("UB", "A", 1), ("UB", "B", 2)],
+        "user_id string, product_id string, position int")
+    relevant = spark.createDataFrame([("UA", "G"), ("UA", "B"), ("UA", "D"), ("UB", "B"), ("UC", "A")],
+                                     "user_id string, product_id string")
+    got = sorted(spark_rows(evaluation.ranked_hits(scored, relevant)))
+    assert got == [("UA", "B", 2, 1), ("UA", "D", 4, 2), ("UA", "G", 7, 3), ("UB", "B", 2, 1)]
