@@ -102,3 +102,15 @@ SQL_CASES = [
 def test_matches_duckdb(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
     assert same_rows(spark_rows(job(spark, folder)), duck_rows(folder, sql))
+
+
+def test_delivered_text_files_round_trip(spark, tmp_path):
+    # Made-up delivered file: two good lines (one with CRLF), a blank line, a cut-short line.
+    body = GOOD + "\r\n" + GOOD.replace("P1", "P2") + "\n\n" + GOOD.split("review/score")[0] + "\n"
+    (tmp_path / "reviews-1.txt").write_bytes(body.encode("utf-8"))
+    lines = rl.read_delivered_files(spark, str(tmp_path))
+    assert sorted(r.line_no for r in lines.collect()) == [1, 2, 3, 4]
+    parsed = sorted((r.line_no, r.product_id) for r in rl.parsed_reviews(lines).collect())
+    assert parsed == [(1, "P1"), (2, "P2")]
+    reasons = sorted((r.line_no, r.reason) for r in rl.quarantined_lines(lines).collect())
+    assert reasons == [(3, "blank"), (4, "missing_label")]
