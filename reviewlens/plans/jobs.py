@@ -32,107 +32,131 @@ PRODUCT_EXACT = "X4TNZC7P53"
 
 
 def average_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean star score over all reviews, rounded to 5 places."""
     return scores.average_score(read_reviews(spark, tables))
 
 
 def product_average_score(spark: SparkSession, tables: str,
                           fragment: str = PRODUCT_FRAGMENT) -> DataFrame:
+    """Pooled mean score of the reviews whose product id contains ``fragment``."""
     return scores.product_average_score(read_reviews(spark, tables), fragment)
 
 
 def product_average_score_exact(spark: SparkSession, tables: str,
                                 product: str = PRODUCT_EXACT) -> DataFrame:
+    """Mean score of one product, matched by exact id."""
     return scores.product_average_score(read_reviews(spark, tables), product, exact=True)
 
 
 def top_products_by_average(spark: SparkSession, tables: str, k: int = TOP_K_PRODUCTS) -> DataFrame:
+    """The k products with the best rounded mean score."""
     return scores.top_products_by_average(read_reviews(spark, tables), k)
 
 
 def best_product(spark: SparkSession, tables: str) -> DataFrame:
+    """The product with the best rounded mean score."""
     return scores.best_product(read_reviews(spark, tables))
 
 
 def top_products_by_review_count(spark: SparkSession, tables: str,
                                  k: int = TOP_K_PRODUCTS) -> DataFrame:
+    """The k products with the most review rows."""
     return scores.top_products_by_review_count(read_reviews(spark, tables), k)
 
 
 def most_reviewed_product(spark: SparkSession, tables: str) -> DataFrame:
+    """The product with the most review rows."""
     return scores.most_reviewed_product(read_reviews(spark, tables))
 
 
 def best_product_with_min_reviews(spark: SparkSession, tables: str, n: int = MIN_REVIEWS) -> DataFrame:
+    """Among products with at least n review rows, the best unrounded mean."""
     return scores.best_product_with_min_reviews(read_reviews(spark, tables), n)
 
 
 def best_product_min_reviews_sweep(spark: SparkSession, tables: str,
                                    thresholds=MIN_REVIEWS_SWEEP) -> DataFrame:
+    """The best-scored product for each review-count threshold, in one pass."""
     return scores.best_product_min_reviews_sweep(read_reviews(spark, tables), thresholds)
 
 
 def product_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact number of distinct products."""
     return scores.product_count(read_reviews(spark, tables))
 
 
 def user_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact number of distinct reviewers."""
     return scores.user_count(read_reviews(spark, tables))
 
 
 def product_score_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per product: review rows, distinct reviewers, mean score."""
     return scores.product_score_summary(read_reviews(spark, tables))
 
 
 def user_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per reviewer: review rows, distinct products, mean score given."""
     return scores.user_activity_summary(read_reviews(spark, tables))
 
 
 def repeated_review_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews stored more than once, identical in every field, with their copy count."""
     return scores.repeated_review_rows(read_reviews(spark, tables))
 
 
 def helpfulness_votes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each review's vote text split into helpful and total counts."""
     return helpfulness.helpfulness_votes(read_reviews(spark, tables))
 
 
 def user_helpfulness_all(spark: SparkSession, tables: str) -> DataFrame:
+    """Summed helpful and total votes and their ratio for every reviewer with votes."""
     return helpfulness.user_helpfulness_all(read_reviews(spark, tables))
 
 
 def top_helpful_users(spark: SparkSession, tables: str, k: int = TOP_K_HELPFUL) -> DataFrame:
+    """The k reviewers with the highest rounded helpfulness ratio."""
     return helpfulness.top_helpful_users(read_reviews(spark, tables), k)
 
 
 def all_word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of every word over all review texts."""
     return words.all_word_counts(read_reviews(spark, tables))
 
 
 def top_words(spark: SparkSession, tables: str, k: int = TOP_K_WORDS) -> DataFrame:
+    """The k most frequent words of all review texts."""
     return words.top_words(read_reviews(spark, tables), k)
 
 
 def top_words_of_top_products(spark: SparkSession, tables: str, y: int = TOP_Y_PRODUCTS,
                               x: int = TOP_X_WORDS) -> DataFrame:
+    """The x most frequent words pooled over the y most reviewed products."""
     return words.top_words_of_top_products(read_reviews(spark, tables), y, x)
 
 
 def top_words_per_top_product(spark: SparkSession, tables: str, y: int = TOP_Y_PRODUCTS,
                               x: int = TOP_X_WORDS) -> DataFrame:
+    """For each of the y most reviewed products, its own x most frequent words."""
     return words.top_words_per_top_product(read_reviews(spark, tables), y, x)
 
 
 # Ranking evaluation of the training-mean baseline against the holdout reviews.
 
 def relevant_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Ground truth: distinct (user, product) of holdout reviews scored 3 or more."""
     return evaluation.relevant_items(read_holdout(spark, tables))
 
 
 def evaluation_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Training users with at least one relevant holdout pair."""
     relevant = evaluation.relevant_items(read_holdout(spark, tables))
     return evaluation.evaluation_users(read_reviews(spark, tables), relevant)
 
 
 def rank_predictions_by_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Every unseen product of every evaluation user, ranked by training mean score."""
     train = read_reviews(spark, tables)
     relevant = evaluation.relevant_items(read_holdout(spark, tables))
     users = evaluation.evaluation_users(train, relevant)
@@ -147,14 +171,17 @@ def _mean_hits(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def average_precision_by_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Average precision per evaluation user of the training-mean ranking."""
     return evaluation.average_precision(_mean_hits(spark, tables))
 
 
 def map_by_training_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean average precision of the training-mean ranking."""
     return evaluation.mean_average_precision(evaluation.average_precision(_mean_hits(spark, tables)))
 
 
 def map_truncated_by_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean average precision with each precision term floored to a whole number."""
     ap = evaluation.average_precision(_mean_hits(spark, tables), truncate=True)
     return evaluation.mean_average_precision(ap)
 
@@ -167,36 +194,44 @@ PAGERANK_TOLERANCE = 1e-10
 
 
 def co_review_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Directed edges between every two reviewers of a common product."""
     return graph.co_review_edges(read_reviews(spark, tables))
 
 
 def co_review_adjacency(spark: SparkSession, tables: str) -> DataFrame:
+    """Co-review edges with the out-degree of their source."""
     return graph.co_review_adjacency(graph.co_review_edges(read_reviews(spark, tables)))
 
 
 def reviewer_co_review_degree(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of distinct co-reviewers of each reviewer."""
     return graph.reviewer_degree(graph.co_review_edges(read_reviews(spark, tables)))
 
 
 def co_review_edge_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Edges and vertices of the co-review graph."""
     return graph.edge_count(graph.co_review_edges(read_reviews(spark, tables)))
 
 
 def approx_co_review_edge_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated edge count of the co-review graph, without building the edges."""
     return graph.approx_edge_count(read_reviews(spark, tables))
 
 
 def pagerank_ranks(spark: SparkSession, tables: str, rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+    """PageRank of every reviewer after a fixed number of rounds."""
     return pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
 
 
 def pagerank_converged(spark: SparkSession, tables: str,
                        tolerance: float = PAGERANK_TOLERANCE) -> DataFrame:
+    """PageRank of every reviewer, iterated to the fixed point."""
     return pagerank.reviewer_pagerank(read_reviews(spark, tables), tolerance=tolerance)
 
 
 def top_reviewers(spark: SparkSession, tables: str, k: int = TOP_K_REVIEWERS,
                   rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+    """The k reviewers of highest PageRank, shown to 5 places."""
     ranks = pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
     return pagerank.top_ranked(ranks, k)
 
@@ -249,10 +284,12 @@ def _product_positions(reviews: DataFrame) -> DataFrame:
 
 
 def index_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Dense int ids of users and products for the factor model."""
     return recommend.index_table(*recommend.index_ids(read_reviews(spark, tables)))
 
 
 def build_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every review as an indexed rating triple."""
     r = read_reviews(spark, tables)
     return recommend.build_ratings(r, *recommend.index_ids(r))
 
@@ -263,22 +300,26 @@ def train_als(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def known_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Requested users that exist in the review store."""
     return requests.known_users(read_reviews(spark, tables), _requests(spark, tables))
 
 
 def candidate_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Per requested user, every product some other user reviewed."""
     r = read_reviews(spark, tables)
     users = requests.known_users(r, _requests(spark, tables))
     return recommend.candidate_products(r, users, _product_positions(r))
 
 
 def unseen_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Per requested user, every product they never reviewed."""
     r = read_reviews(spark, tables)
     users = requests.known_users(r, _requests(spark, tables))
     return recommend.unseen_products(r, users, _product_positions(r))
 
 
 def predict_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Factor-model predictions for every candidate pair of the requested users."""
     r = read_reviews(spark, tables)
     users = requests.known_users(r, _requests(spark, tables))
     return recommend.scored_pairs(recommend.train_als(r), r, users)
@@ -286,6 +327,7 @@ def predict_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def recommend_requested_users(spark: SparkSession, tables: str,
                               n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    """Ten recommendations per requested user from a rank-10 ALS model."""
     r = read_reviews(spark, tables)
     users = requests.known_users(r, _requests(spark, tables))
     return recommend.recommend(recommend.train_als(r), r, users, n)
@@ -293,18 +335,21 @@ def recommend_requested_users(spark: SparkSession, tables: str,
 
 def recommend_excluding_seen(spark: SparkSession, tables: str,
                              n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    """Ten recommendations per requested user, never a product they reviewed."""
     r = read_reviews(spark, tables)
     users = requests.known_users(r, _requests(spark, tables))
     return recommend.recommend(recommend.train_als(r), r, users, n, exclude_seen=True)
 
 
 def recommend_all_users(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    """Ten recommendations for every reviewer, excluding products they reviewed."""
     r = read_reviews(spark, tables)
     users = r.select("user_id").distinct()
     return recommend.recommend(recommend.train_als(r), r, users, n, exclude_seen=True)
 
 
 def recommendation_report(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    """Each requested user's recommendations as a text block."""
     r = read_reviews(spark, tables)
     users = requests.known_users(r, _requests(spark, tables))
     recs = recommend.recommend(recommend.train_als(r), r, users, n)
@@ -312,6 +357,7 @@ def recommendation_report(spark: SparkSession, tables: str, n: int = TOP_N_RECOM
 
 
 def als_map_evaluation(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean average precision of the ALS rankings against the holdout reviews."""
     train = read_reviews(spark, tables)
     return recommend.model_map(recommend.train_als(train), train, read_holdout(spark, tables))
 
@@ -319,21 +365,25 @@ def als_map_evaluation(spark: SparkSession, tables: str) -> DataFrame:
 # Command files and text reports.
 
 def parse_command_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Command files split into command and arguments, flagged known or not."""
     return commands.parse_command_files(read_table(spark, tables, "command_lines"))
 
 
 def command_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every command file's queries run over the reviews, as report lines per file."""
     return command_report_job.command_report(read_reviews(spark, tables),
                                              read_table(spark, tables, "command_lines"))
 
 
 def query_report_lines(spark: SparkSession, tables: str, k: int = TOP_K_PRODUCTS) -> DataFrame:
+    """The top-k review-count result as report text lines."""
     top = scores.top_products_by_review_count(read_reviews(spark, tables), k)
     return reports.review_count_lines(top, k)
 
 
 def reviewer_pagerank_report(spark: SparkSession, tables: str, k: int = TOP_K_REVIEWERS,
                              rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+    """The top reviewers by PageRank as report text lines."""
     ranks = pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
     return reports.pagerank_lines(pagerank.top_ranked(ranks, k))
 
@@ -341,16 +391,20 @@ def reviewer_pagerank_report(spark: SparkSession, tables: str, k: int = TOP_K_RE
 # Approximate answers with stated error bounds.
 
 def approx_product_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of distinct products (HyperLogLog++)."""
     return approx.approx_distinct(read_reviews(spark, tables), "product_id", "product_count_estimate")
 
 
 def approx_user_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of distinct reviewers (HyperLogLog++)."""
     return approx.approx_distinct(read_reviews(spark, tables), "user_id", "user_count_estimate")
 
 
 def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Heavy-hitter words of all review texts with estimated counts."""
     return approx.heavy_hitter_words(read_reviews(spark, tables))
 
 
 def approx_product_review_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-product review counts, within the stated error (exact here)."""
     return approx.product_review_counts(read_reviews(spark, tables))
