@@ -7,7 +7,8 @@ from reviewlens.plans.reports import write_lines
 from reviewlens.session import work_dir
 from reviewlens.sources.commands import parse_command_files
 from reviewlens.sources.tables import COMMAND_LINES_SCHEMA
-from tests.conftest import spark_rows
+from reviewlens.plans.reports import REVIEW_COUNT_LINES_SQL
+from tests.conftest import duck_rows, same_rows, spark_rows
 
 
 def test_parse_command_lines(spark):
@@ -55,3 +56,8 @@ def test_pagerank_report_format(spark):
         (1, "pageRankResults{UserId='U1', PageRank=1.45946}"),
         (2, "pageRankResults{UserId='U3', PageRank=0.77027}"),
         (3, "pageRankResults{UserId='U2', PageRank=0.77027}")]
+
+
+def test_query_report_lines_match_duckdb(spark, odd):
+    sql = REVIEW_COUNT_LINES_SQL.format(k=jobs.TOP_K_PRODUCTS)
+    assert same_rows(spark_rows(jobs.query_report_lines(spark, odd)), duck_rows(odd, sql), ordered=True)
