@@ -106,3 +106,13 @@ def test_pagerank_matches_a_dense_iteration(spark, odd):
     top = spark_rows(jobs.top_reviewers(spark, odd))
     order = sorted(ids, key=lambda u: (-round(ranks[pos[u]], 10), tuple(-ord(c) for c in u)))
     assert [u for u, _ in top] == order[:100]
+
+
+def test_small_link_chunks_give_the_same_ranks(spark, odd, monkeypatch):
+    from reviewlens.sources.tables import read_reviews
+    r = read_reviews(spark, odd)
+    wide = dict(spark_rows(pagerank.reviewer_pagerank(r, rounds=20)))
+    monkeypatch.setattr(pagerank, "CHUNK", 3)
+    narrow = dict(spark_rows(pagerank.reviewer_pagerank(r, rounds=20)))
+    assert set(wide) == set(narrow)
+    assert all(abs(wide[k] - narrow[k]) <= 1e-12 * wide[k] for k in wide)
