@@ -138,7 +138,7 @@ def repeated_review_rows(reviews: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-# Reference statements (DuckDB dialect) for the tests; the views are the tables.
+# The same results as SQL statements (DuckDB dialect), checked by the tests for the tests; the views are the tables.
 ROUND5_SQL = "CAST(printf('%.5f', {x}) AS DOUBLE)"
 
 AVERAGE_SCORE_SQL = """

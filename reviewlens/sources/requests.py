@@ -21,7 +21,7 @@ def known_users(reviews: DataFrame, requests: DataFrame) -> DataFrame:
     return names.join(reviews.select("user_id"), "user_id", "left_semi")
 
 
-# Reference statement (DuckDB dialect).
+# The same result as a SQL statement (DuckDB dialect), checked by the tests.
 KNOWN_USERS_SQL = """
 SELECT DISTINCT requested_user AS user_id FROM review_requests
 WHERE line_no >= 3 AND requested_user IN (SELECT user_id FROM reviews)

@@ -8,7 +8,7 @@ from reviewlens.operators import evaluation
 from reviewlens.plans import jobs
 from tests.conftest import duck_rows, same_rows, spark_rows
 
-ORACLE_CASES = [
+SQL_CASES = [
     (jobs.relevant_items, evaluation.RELEVANT_ITEMS_SQL),
     (jobs.evaluation_users, evaluation.EVALUATION_USERS_SQL),
     (jobs.rank_predictions_by_mean, evaluation.RANK_PREDICTIONS_BY_MEAN_SQL),
@@ -18,7 +18,7 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_matches_duckdb(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)

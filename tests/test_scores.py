@@ -11,7 +11,7 @@ from reviewlens.plans import jobs
 from reviewlens.sources.tables import REVIEW_SCHEMA
 from tests.conftest import duck_rows, same_rows, spark_rows
 
-ORACLE_CASES = [
+SQL_CASES = [
     (jobs.average_score, scores.AVERAGE_SCORE_SQL, False),
     (jobs.product_average_score, scores.PRODUCT_AVERAGE_SCORE_SQL.format(fragment=jobs.PRODUCT_FRAGMENT), False),
     (jobs.product_average_score_exact,
@@ -43,7 +43,7 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql,ordered", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql,ordered", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_matches_duckdb(spark, request, scale, job, sql, ordered):
     folder = request.getfixturevalue(scale)
