@@ -138,7 +138,8 @@ def repeated_review_rows(reviews: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-# The same results as SQL statements (DuckDB dialect), checked by the tests for the tests; the views are the tables.
+# The same results as SQL statements (DuckDB dialect) over views named like the tables,
+# checked by the tests.
 ROUND5_SQL = "CAST(printf('%.5f', {x}) AS DOUBLE)"
 
 AVERAGE_SCORE_SQL = """
