@@ -86,8 +86,8 @@ def test_load_resumes_after_partial_delivery(spark, odd):
     assert keys.count() == keys.distinct().count()
 
 
-from reviewlens.sources.commands import PARSE_COMMAND_FILES_SQL  # noqa: E402
-from tests.conftest import duck_rows, same_rows  # noqa: E402
+from reviewlens.sources.commands import PARSE_COMMAND_FILES_SQL
+from tests.conftest import duck_rows, same_rows
 
 SQL_CASES = [
     (jobs.ingest_review_files, rl.PARSED_REVIEWS_SQL),
