@@ -208,3 +208,23 @@ SELECT product_id, user_id, profile_name, helpfulness, score, review_time, summa
 FROM reviews
 GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def monthly_review_volume(reviews: DataFrame) -> DataFrame:
+    """Per calendar month (UTC) of review_time: review rows, distinct products and mean score.
+
+    Rows without a review_time are left out. Months are ``yyyy-MM`` strings.
+    """
+    month = F.date_format(F.timestamp_seconds("review_time"), "yyyy-MM")
+    return (reviews.where(F.col("review_time").isNotNull()).groupBy(month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("review_count"),
+                 F.count_distinct("product_id").alias("product_count"),
+                 F.avg("score").alias("avg_score")))
+
+
+MONTHLY_REVIEW_VOLUME_SQL = """
+SELECT strftime(to_timestamp(review_time) AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) AS review_count, count(DISTINCT product_id) AS product_count,
+       avg(score) AS avg_score
+FROM reviews WHERE review_time IS NOT NULL GROUP BY 1
+"""

@@ -105,6 +105,11 @@ def repeated_review_rows(spark: SparkSession, tables: str) -> DataFrame:
     return scores.repeated_review_rows(read_reviews(spark, tables))
 
 
+def monthly_review_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews, distinct products and mean score per calendar month."""
+    return scores.monthly_review_volume(read_reviews(spark, tables))
+
+
 def helpfulness_votes(spark: SparkSession, tables: str) -> DataFrame:
     """Each review's vote text split into helpful and total counts."""
     return helpfulness.helpfulness_votes(read_reviews(spark, tables))
