@@ -215,7 +215,9 @@ def monthly_review_volume(reviews: DataFrame) -> DataFrame:
 
     Rows without a review_time are left out. Months are ``yyyy-MM`` strings.
     """
-    month = F.date_format(F.timestamp_seconds("review_time"), "yyyy-MM")
+    # Calendar day from the epoch seconds directly, so the session time zone plays no part.
+    day = F.date_from_unix_date(F.floor(F.col("review_time") / F.lit(86400)).cast("int"))
+    month = F.date_format(day, "yyyy-MM")
     return (reviews.where(F.col("review_time").isNotNull()).groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("review_count"),
                  F.count_distinct("product_id").alias("product_count"),
