@@ -116,3 +116,10 @@ def test_small_link_chunks_give_the_same_ranks(spark, odd, monkeypatch):
     narrow = dict(spark_rows(pagerank.reviewer_pagerank(r, rounds=20)))
     assert set(wide) == set(narrow)
     assert all(abs(wide[k] - narrow[k]) <= 1e-12 * wide[k] for k in wide)
+
+
+def test_graph_without_shared_products_is_empty(spark):
+    r = reviews_of(spark, [("P1", "U1"), ("P2", "U2"), ("P2", "U2")])
+    assert graph.co_review_edges(r).count() == 0
+    assert spark_rows(pagerank.reviewer_pagerank(r, rounds=100)) == []
+    assert spark_rows(graph.approx_edge_count(r)) == [(0.0,)]
