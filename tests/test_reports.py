@@ -61,3 +61,15 @@ def test_pagerank_report_format(spark):
 def test_query_report_lines_match_duckdb(spark, odd):
     sql = REVIEW_COUNT_LINES_SQL.format(k=jobs.TOP_K_PRODUCTS)
     assert same_rows(spark_rows(jobs.query_report_lines(spark, odd)), duck_rows(odd, sql), ordered=True)
+
+
+def test_single_query_report(spark, sf001):
+    from reviewlens.plans.command_report import query_report
+    from reviewlens.sources.tables import read_reviews
+    r = read_reviews(spark, sf001)
+    lines = spark_rows(query_report(r, "reviewCountPerMovieTopKMovies 4"))
+    assert lines == spark_rows(jobs.query_report_lines(spark, sf001))
+    assert spark_rows(query_report(r, "moviesCount")) == [
+        (1, "moviesCount"),
+        (2, f"Total number of distinct movies reviewed [{spark_rows(jobs.product_count(spark, sf001))[0][0]}].")]
+    assert spark_rows(query_report(r, "noSuchQuery 3")) == []
