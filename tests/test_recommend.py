@@ -144,3 +144,15 @@ def test_crossed_train_and_test_give_map_one_for_any_model(spark):
     train, test = frame(train_rows), frame(test_rows)
     model = recommend.train_als(train, rank=2, iterations=3)
     assert spark_rows(recommend.model_map(model, train, test)) == [(1.0, 7)]
+
+
+def test_saved_model_predicts_the_same(spark, sf001, model_and_reviews):
+    from reviewlens.session import work_dir
+    model, r = model_and_reviews
+    path = work_dir(spark, "test-model")
+    model.save(path)
+    again = recommend.FactorModel.load(spark, path)
+    users = requests.known_users(r, read_table(spark, sf001, "review_requests"))
+    a = sorted(spark_rows(recommend.scored_pairs(model, r, users)))
+    b = sorted(spark_rows(recommend.scored_pairs(again, r, users)))
+    assert a == b
