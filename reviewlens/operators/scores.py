@@ -37,16 +37,32 @@ def product_average_score(reviews: DataFrame, fragment: str, exact: bool = False
 
 
 def product_means(reviews: DataFrame) -> DataFrame:
-    """Per product: number of rows and unrounded mean score."""
+    """Per product: number of rows and unrounded mean score.
+
+    The product rankings below are all read off this one aggregate, so a job
+    answering several of them can compute it once.
+    """
     return reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("score").alias("avg_score"))
 
 
+def top_by_average(means: DataFrame, k: int) -> DataFrame:
+    """From ``product_means``: the k best rounded means, ties by product id."""
+    _check_k(k)
+    rounded = means.select("product_id", round5("avg_score").alias("avg_score"))
+    return rounded.orderBy(F.desc_nulls_last("avg_score"), F.asc("product_id")).limit(k)
+
+
+def top_by_count(means: DataFrame, k: int) -> DataFrame:
+    """From ``product_means``: the k products with the most rows, ties by product id."""
+    _check_k(k)
+    return (means.select("product_id", "review_count")
+            .orderBy(F.desc("review_count"), F.asc("product_id")).limit(k))
+
+
 def top_products_by_average(reviews: DataFrame, k: int) -> DataFrame:
     """The k products with the best rounded mean score, ties by product id."""
-    _check_k(k)
-    means = reviews.groupBy("product_id").agg(round5(F.avg("score")).alias("avg_score"))
-    return means.orderBy(F.desc_nulls_last("avg_score"), F.asc("product_id")).limit(k)
+    return top_by_average(product_means(reviews), k)
 
 
 def best_product(reviews: DataFrame) -> DataFrame:
@@ -56,9 +72,7 @@ def best_product(reviews: DataFrame) -> DataFrame:
 
 def top_products_by_review_count(reviews: DataFrame, k: int) -> DataFrame:
     """The k products with the most review rows, ties by product id."""
-    _check_k(k)
-    counts = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("review_count"))
-    return counts.orderBy(F.desc("review_count"), F.asc("product_id")).limit(k)
+    return top_by_count(product_means(reviews), k)
 
 
 def most_reviewed_product(reviews: DataFrame) -> DataFrame:
@@ -81,11 +95,15 @@ def _best_by_mean(stats: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame
         F.col("best.avg_score").alias("avg_score"))
 
 
+def best_with_min_reviews(means: DataFrame, n: int) -> DataFrame:
+    """From ``product_means``: among products with at least ``n`` rows, the best unrounded mean."""
+    _check_k(n, "n")
+    return _best_by_mean(means.where((F.col("review_count") >= n) & F.col("avg_score").isNotNull()))
+
+
 def best_product_with_min_reviews(reviews: DataFrame, n: int) -> DataFrame:
     """Among products with at least ``n`` review rows, the one of highest unrounded mean."""
-    _check_k(n, "n")
-    stats = product_means(reviews).where((F.col("review_count") >= n) & F.col("avg_score").isNotNull())
-    return _best_by_mean(stats)
+    return best_with_min_reviews(product_means(reviews), n)
 
 
 def best_product_min_reviews_sweep(reviews: DataFrame, thresholds: Sequence[int]) -> DataFrame:

@@ -73,3 +73,21 @@ def test_single_query_report(spark, sf001):
         (1, "moviesCount"),
         (2, f"Total number of distinct movies reviewed [{spark_rows(jobs.product_count(spark, sf001))[0][0]}].")]
     assert spark_rows(query_report(r, "noSuchQuery 3")) == []
+
+
+def test_command_report_agrees_with_the_single_queries(spark, sf001):
+    report = [r.line for r in jobs.command_report(spark, sf001)
+              .where("command_file like '%run-01.txt'").orderBy("line_no").collect()]
+    top = spark_rows(jobs.top_products_by_average(spark, sf001, k=4))
+    movies = [f"Movie{{productId='{p}', score={s}}}" for p, s in top]
+    start = report.index("getTopKMoviesAverage 4") + 1
+    assert report[start:start + 4] == movies
+    helpful = spark_rows(jobs.top_helpful_users(spark, sf001, k=100))
+    start = report.index("topKHelpfullUsers 100") + 1
+    assert report[start:start + len(helpful)] == [f"User id = [{u}], helpfulness [{h}]." for u, h in helpful]
+    words = spark_rows(jobs.top_words(spark, sf001, k=100))
+    start = report.index("moviesReviewWordsCount 100") + 1
+    assert report[start:start + 100] == [f"Word = [{w}], number of occurrences [{n}]." for w, n in words]
+    best = spark_rows(jobs.best_product_with_min_reviews(spark, sf001, n=20))
+    assert ("Most popular movie with highest average score, reviewed by at least 20 users "
+            + (best[0][0] if best else "")) in report
