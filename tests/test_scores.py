@@ -106,3 +106,17 @@ def test_empty_table(spark):
     assert spark_rows(scores.most_reviewed_product(r)) == []
     assert spark_rows(scores.best_product_with_min_reviews(r, 1)) == []
     assert spark_rows(words.top_words(r.where(F.lit(False)), 3)) == []
+
+
+def test_monthly_volume_uses_utc_days_and_skips_missing_times(spark):
+    # Made-up rows: one late on 30 January and one at the first second of February (UTC).
+    rows = [("P1", "U1", None, "0/0", 4.0, 1_106_611_199 + 86_400 * 6, None, "a"),
+            ("P1", "U2", None, "0/0", 2.0, 1_107_216_000, None, "b"),
+            ("P2", "U2", None, "0/0", 5.0, None, None, "c")]
+    r = spark.createDataFrame(rows, REVIEW_SCHEMA)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = sorted(spark_rows(scores.monthly_review_volume(r)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [("2005-01", 1, 1, 4.0), ("2005-02", 1, 1, 2.0)]
