@@ -390,7 +390,7 @@ def reviewer_pagerank_report(spark: SparkSession, tables: str, k: int = TOP_K_RE
                              rounds: int = PAGERANK_ROUNDS) -> DataFrame:
     """The top reviewers by PageRank as report text lines."""
     ranks = pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
-    return reports.pagerank_lines(pagerank.top_ranked(ranks, k))
+    return reports.pagerank_lines(pagerank.top_positions(ranks, k))
 
 
 # Approximate answers with stated error bounds.

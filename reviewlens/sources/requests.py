@@ -18,7 +18,7 @@ def requested_users(requests: DataFrame) -> DataFrame:
 def known_users(reviews: DataFrame, requests: DataFrame) -> DataFrame:
     """Requested users that have reviews, each once; others are dropped silently."""
     names = requested_users(requests).select("user_id").distinct()
-    return names.join(reviews.select("user_id"), "user_id", "left_semi")
+    return names.join(reviews.select("user_id").distinct(), "user_id", "left_semi")
 
 
 # The same result as a SQL statement (DuckDB dialect), checked by the tests.

@@ -123,3 +123,12 @@ def test_graph_without_shared_products_is_empty(spark):
     assert graph.co_review_edges(r).count() == 0
     assert spark_rows(pagerank.reviewer_pagerank(r, rounds=100)) == []
     assert spark_rows(graph.approx_edge_count(r)) == [(0.0,)]
+
+
+def test_every_round_runs(spark, monkeypatch):
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long")
+    rounds = []
+    one = pagerank._round
+    monkeypatch.setattr(pagerank, "_round", lambda *a: rounds.append(1) or one(*a))
+    pagerank.pagerank(edges).collect()
+    assert len(rounds) == 100

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.plans import ingest, jobs
 from reviewlens.session import work_dir
@@ -75,16 +74,25 @@ def test_load_is_idempotent_and_counts_copies_once(spark, odd):
     assert ingest.review_table_after_load(base, store).count() == base.count() + first
 
 
-def test_load_resumes_after_partial_delivery(spark, odd):
+def deliveries(spark, day=2):
+    """Three made-up files with 1, 2 and 3 good lines, received on the given day of January 2013."""
+    import datetime
+    at = datetime.datetime(2013, 1, day)
+    return [spark.createDataFrame([(f"f{n}", i + 1, at, GOOD.replace("P1", f"P{n}{i}")) for i in range(n)],
+                                  REVIEW_LINES_SCHEMA) for n in (1, 2, 3)]
+
+
+def test_each_delivery_adds_its_lines_once(spark):
     store = work_dir(spark, "test-store")
-    lines = read_table(spark, odd, "review_lines")
-    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
-    half = lines.where(F.col("file_name").isin(files[: len(files) // 2]))
-    ingest.load_lines(half, store)
-    ingest.load_lines(lines, store)
-    assert ingest.stored_reviews(spark, store).count() == rl.parsed_reviews(lines).count()
+    files = deliveries(spark)
+    for lines, total in zip(files, (1, 3, 6)):
+        assert lines.count() > 0
+        ingest.load_lines(lines, store)
+        assert ingest.stored_reviews(spark, store).count() == total
+    for lines in deliveries(spark, day=9):
+        ingest.load_lines(lines, store)
     keys = ingest.stored_reviews(spark, store).select("file_name", "line_no")
-    assert keys.count() == keys.distinct().count()
+    assert keys.count() == keys.distinct().count() == 6
 
 
 SQL_CASES = [

@@ -51,13 +51,21 @@ def test_command_report_covers_known_commands(spark, sf001):
 
 def test_pagerank_report_format(spark):
     from reviewlens.plans.reports import pagerank_lines
-    top = spark.createDataFrame([("U1", 1.45946), ("U3", 0.77027), ("U2", 0.77027)], "id string, pagerank double")
+    top = spark.createDataFrame([(1, "U1", 1.45946), (2, "U3", 0.77027), (3, "U2", 0.77027)],
+                                "position int, id string, pagerank double")
     assert spark_rows(pagerank_lines(top)) == [
         (1, "pageRankResults{UserId='U1', PageRank=1.45946}"),
         (2, "pageRankResults{UserId='U3', PageRank=0.77027}"),
         (3, "pageRankResults{UserId='U2', PageRank=0.77027}")]
 
 
+def test_pagerank_report_keeps_the_order_of_unrounded_ranks(spark):
+    from reviewlens.operators.pagerank import top_positions
+    from reviewlens.plans.reports import pagerank_lines
+    ranks = spark.createDataFrame([("U2", 1.000012), ("U1", 1.000014)], "id string, pagerank double")
+    assert [line.split("'")[1] for _, line in spark_rows(pagerank_lines(top_positions(ranks, 2)))] == ["U1", "U2"]
+
+
 def test_query_report_lines_match_duckdb(spark, odd):
     sql = REVIEW_COUNT_LINES_SQL.format(k=jobs.TOP_K_PRODUCTS)
     assert same_rows(spark_rows(jobs.query_report_lines(spark, odd)), duck_rows(odd, sql), ordered=True)
