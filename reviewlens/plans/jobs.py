@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import (approx, evaluation, graph, helpfulness, pagerank, ranking, recommend,
-                                  scores, words)
+                                  scores, similar, words)
 from reviewlens.plans import command_report as command_report_job
 from reviewlens.plans import ingest, reports
 from reviewlens.session import work_dir
@@ -27,6 +27,8 @@ TOP_K_WORDS = 100
 TOP_Y_PRODUCTS = 100
 TOP_X_WORDS = 10
 TOP_K_HELPFUL = 100
+SIMILAR_PRODUCTS = 10
+TEST_SHARE = 0.2
 PRODUCT_FRAGMENT = "7K"
 PRODUCT_EXACT = "X4TNZC7P53"
 
@@ -241,6 +243,25 @@ def top_reviewers(spark: SparkSession, tables: str, k: int = TOP_K_REVIEWERS,
     return pagerank.top_ranked(ranks, k)
 
 
+def reviewer_pagerank_at_scale(spark: SparkSession, tables: str, rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+    """PageRank and degree of every reviewer of the premiere season, which one film dominates."""
+    return pagerank.reviewer_pagerank_with_degree(read_table(spark, tables, "premiere_reviews"), rounds)
+
+
+def similar_products(spark: SparkSession, tables: str, n: int = SIMILAR_PRODUCTS) -> DataFrame:
+    """For every product, the n products whose reviewers overlap most with its own."""
+    return similar.similar_products(read_reviews(spark, tables), n)
+
+
+def split_train_test(spark: SparkSession, tables: str, test_share: float = TEST_SHARE) -> DataFrame:
+    """Every review with its part, 'train' or 'test'; both parts are written separately."""
+    folder = work_dir(spark, "train-test")
+    part = F.when(F.rand(seed=11) < test_share, "test").otherwise("train")
+    # One write decides each row's part once and gives each part a folder of its own.
+    read_reviews(spark, tables).withColumn("part", part).write.partitionBy("part").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # Ingest of delivered review files.
 
 def ingest_review_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -393,6 +414,13 @@ def reviewer_pagerank_report(spark: SparkSession, tables: str, k: int = TOP_K_RE
     return reports.pagerank_lines(pagerank.top_positions(ranks, k))
 
 
+def pagerank_report_file(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Write the PageRank report as one text file in ``folder`` and return what the file holds."""
+    folder = folder or work_dir(spark, "pagerank-report")
+    reports.write_lines(reviewer_pagerank_report(spark, tables), folder)
+    return reports.read_report(spark, folder)
+
+
 # Approximate answers with stated error bounds.
 
 def approx_product_count(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators import graph, pagerank
+from reviewlens.operators import graph, pagerank, similar
 from reviewlens.plans import jobs
-from reviewlens.sources.tables import REVIEW_SCHEMA
+from reviewlens.sources.tables import REVIEW_SCHEMA, read_reviews
 from tests.conftest import duck_rows, same_rows, spark_rows
 
 SQL_CASES = [
@@ -132,3 +132,17 @@ def test_every_round_runs(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "_round", lambda *a: rounds.append(1) or one(*a))
     pagerank.pagerank(edges).collect()
     assert len(rounds) == 100
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_similar_products_match_duckdb(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    sql = similar.SIMILAR_PRODUCTS_SQL.format(n=jobs.SIMILAR_PRODUCTS)
+    assert same_rows(spark_rows(jobs.similar_products(spark, folder)), duck_rows(folder, sql))
+
+
+def test_split_keeps_every_review(spark, sf001):
+    rows = jobs.split_train_test(spark, sf001)
+    total, test = rows.count(), rows.where("part = 'test'").count()
+    assert total == read_reviews(spark, sf001).count()
+    assert abs(test - 0.2 * total) <= 3 * total ** 0.5

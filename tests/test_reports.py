@@ -99,3 +99,11 @@ def test_command_report_agrees_with_the_single_queries(spark, sf001):
     best = spark_rows(jobs.best_product_with_min_reviews(spark, sf001, n=20))
     assert ("Most popular movie with highest average score, reviewed by at least 20 users "
             + (best[0][0] if best else "")) in report
+
+
+def test_written_report_reads_back(spark):
+    from reviewlens.plans.reports import read_report, write_lines
+    lines = [(n, f"line {n} é") for n in range(1, 30)]
+    out = work_dir(spark, "test-report")
+    write_lines(spark.createDataFrame(lines, "line_no int, line string").repartition(4), out)
+    assert sorted(spark_rows(read_report(spark, out))) == [(1, n, text) for n, text in lines]
