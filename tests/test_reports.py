@@ -107,3 +107,9 @@ def test_written_report_reads_back(spark):
     out = work_dir(spark, "test-report")
     write_lines(spark.createDataFrame(lines, "line_no int, line string").repartition(4), out)
     assert sorted(spark_rows(read_report(spark, out))) == [(1, n, text) for n, text in lines]
+
+
+def test_numbers_beyond_the_row_limit_are_invalid(spark, sf001):
+    from reviewlens.plans.command_report import query_report
+    lines = [r.line for r in query_report(jobs.read_reviews(spark, sf001), "getTopKMoviesAverage 99999999999").collect()]
+    assert any("invalid argument" in line for line in lines)
