@@ -53,7 +53,7 @@ class WordEncoder:
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.letters = dict(enumerate(byte_letters()))
+        self.letters = byte_letters()
         self.rank = dict.fromkeys(vocab.values(), -1)
         self.parts: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
@@ -64,7 +64,7 @@ class WordEncoder:
         self.length = {i: len(t) for t, i in vocab.items()}
         self.matcher = ahocorasick.Automaton()
         for token, i in vocab.items():
-            self.matcher.add_word(token, i)
+            self.matcher.add_word(token, (i, len(token)))
         self.matcher.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, tuple[int, ...]] = {}
@@ -82,9 +82,6 @@ class WordEncoder:
         pieces at it could merge before the next piece beyond them was made;
         of equal merges the leftmost comes first.
         """
-        known = self.compatible.get((left, right))
-        if known is not None:
-            return known
         a, b, before = left, right, float("inf")
         answer = True
         while True:
@@ -106,19 +103,25 @@ class WordEncoder:
         """Tokens of one word, given in the vocabulary's letters."""
         text = word + END
         matches: list[list[int]] = [[] for _ in text]
-        for end, token in self.matcher.iter(text):
+        last = len(text) - 2
+        # Matches come by rising end, so each position gets its tokens from short to long.
+        for end, (token, size) in self.matcher.iter(text):
             # A token that ends at the last letter must hold the end of the word too.
-            if end != len(text) - 2:
-                matches[end - self.length[token] + 1].append(token)
-        for found in matches:
-            found.sort(key=self.length.__getitem__)
+            if end != last:
+                matches[end - size + 1].append(token)
         tokens: list[int] = []
-        at = 0
-        while at < len(text):
+        known = self.compatible
+        at, size = 0, len(text)
+        while at < size:
             # What stays in the list has not been tried at this position yet.
             options = matches[at]
-            while options and tokens and not self.fits(tokens[-1], options[-1]):
-                options.pop()
+            if tokens:
+                left = tokens[-1]
+                while options:
+                    answer = known.get((left, options[-1]))
+                    if self.fits(left, options[-1]) if answer is None else answer:
+                        break
+                    options.pop()
             if options:
                 tokens.append(options.pop())
                 at += self.length[tokens[-1]]
@@ -127,9 +130,12 @@ class WordEncoder:
         return tokens
 
     def encode_chunk(self, chunk: str) -> tuple[int, ...]:
+        words = self.split.findall(chunk)
+        # A word with a comma after it is known if the word is.
         ids = tuple(chain.from_iterable(
-            self.encode_word("".join(map(self.letters.__getitem__, w.encode())))
-            for w in self.split.findall(chunk)))
+            len(words) > 1 and self.chunks.get(w) or self.encode_word(
+                w if w.isascii() and w.isprintable() else "".join(map(self.letters.__getitem__, w.encode())))
+            for w in words))
         if len(self.chunks) >= MOST_CACHED:
             self.chunks.clear()
         self.chunks[chunk] = ids

@@ -40,7 +40,7 @@ lunatic maggot moron parasite pathetic pig psycho rat retard scum slut stupid tr
 SECOND_PERSON = re.compile(
     r"\b(?:you|your|yours|yourself|du|dich|dir|dein|deine|ihr|euch|tu|toi|te|vous|votre|ton|usted|ustedes|vosotros)\b")
 # Letters with digits or signs between them, as in 1d1ot or st*pid.
-OBFUSCATED = re.compile(r"[^\W\d_][*@$!#0-9]{1,3}[^\W\d_]")
+OBFUSCATED = re.compile(r"(?<=[^\W\d_])[*@$!#0-9]{1,3}(?=[^\W\d_])")
 FEATURES = ["hits", "hit_rate", "distinct_hits", "near_second_person", "capitals", "exclamation", "punctuation",
             "obfuscated"]
 
