@@ -128,8 +128,7 @@ def test_graph_without_shared_products_is_empty(spark):
 def test_every_round_runs(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long")
     rounds = []
-    one = pagerank._round
-    monkeypatch.setattr(pagerank, "_round", lambda *a: rounds.append(1) or one(*a))
+    monkeypatch.setattr(pagerank, "_round", lambda links, ranks, damping: rounds.append(1) or ranks)
     pagerank.pagerank(edges).collect()
     assert len(rounds) == 100
 
