@@ -46,6 +46,7 @@ COMMAND_LINES_SCHEMA = T.StructType([
 ])
 
 SCHEMAS = {
+    "premiere_reviews": "product_id string, user_id string, score double, review_time bigint",
     "reviews": REVIEW_SCHEMA,
     "holdout_reviews": REVIEW_SCHEMA,
     "review_lines": REVIEW_LINES_SCHEMA,
