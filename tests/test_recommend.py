@@ -117,17 +117,22 @@ def test_als_map_runs_over_all_evaluation_users(spark, sf001):
     assert row[1] == users
 
 
-@pytest.mark.parametrize("slack", [0, 3, 40])
 @pytest.mark.parametrize("exclude_seen", [False, True])
-def test_blocked_recommendations_equal_exhaustive(spark, sf001, model_and_reviews, slack, exclude_seen):
+def test_every_user_gets_the_best_of_all_candidates(spark, model_and_reviews, exclude_seen):
     model, r = model_and_reviews
     users = r.select("user_id").distinct()
-    fast = recommend.recommend(model, r, users, 10, exclude_seen=exclude_seen, slack=slack,
-                               strategy="blocked")
-    full = recommend.recommend_exhaustive(model, r, users, 10, exclude_seen=exclude_seen)
-    a = {(u, pos): p for u, pos, p, _ in spark_rows(fast)}
-    b = {(u, pos): p for u, pos, p, _ in spark_rows(full)}
-    assert a == b
+    got = {}
+    for user, position, product, _ in spark_rows(recommend.recommend(model, r, users, 10, exclude_seen=exclude_seen)):
+        got.setdefault(user, {})[position] = product
+    reviewers = {}
+    for user, product in spark_rows(r.select("user_id", "product_id")):
+        reviewers.setdefault(product, set()).add(user)
+    people = {row.user_id: row.uf for row in model.user_factors().collect()}
+    items = {row.product_id: row.pf for row in model.product_factors().collect()}
+    for user, uf in people.items():
+        allowed = [p for p, by in reviewers.items() if (user not in by if exclude_seen else by - {user})]
+        best = sorted((-sum(x * y for x, y in zip(uf, items[p])), p) for p in allowed)[:10]
+        assert [got.get(user, {}).get(i + 1) for i in range(len(best))] == [p for _, p in best]
 
 
 def test_crossed_train_and_test_give_map_one_for_any_model(spark):
