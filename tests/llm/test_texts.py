@@ -93,6 +93,25 @@ def test_near_duplicates_form_classes(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 13, 14, 15, 16, 17, 19, 21]
 
 
+def test_links_do_not_depend_on_further_copies(spark):
+    rng = random.Random(3)
+
+    def text(n: int) -> list[str]:
+        return [f"w{rng.randint(0, 99999)}" for _ in range(n)]
+
+    def edited(words: list[str]) -> str:
+        places = {20 * i for i in rng.sample(range(1, 19), 6)}
+        return " ".join(f"new{rng.randint(0, 99999)}" if i in places else w for i, w in enumerate(words))
+
+    base = text(400)
+    pair, others = [" ".join(base), edited(base)], [" ".join(text(200)) for _ in range(40)]
+    for copies in (0, 80):
+        rows = list(enumerate([*pair, *others, *[edited(base) for _ in range(copies)]]))
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        kept = near_duplicates.drop_near_duplicates(df).select("doc_id").collect()
+        assert sorted(r.doc_id for r in kept) == [0, *range(2, 42)]
+
+
 def test_toxicity_finds_held_out_insults(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(300)]
