@@ -15,8 +15,9 @@ MAX_REPEATED_PERCENT = 50
 # Rules that a document may break on a sound host, but not on a rejected one.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES_PER_WORD = 0.1
-# A host is rejected when its shrunk failure rate is above this.
-MAX_HOST_FAILURE_RATE = 0.1
+# A host is rejected when the odds that its documents fail are surely more than
+# this many times those of all documents: the rate less so many standard errors.
+MAX_HOST_ODDS, STANDARD_ERRORS = 2.0, 3.0
 # Documents that the prior is worth: at least 1, and this when hosts do not
 # differ more than chance explains.
 STRONGEST_PRIOR = 1000.0
@@ -89,8 +90,9 @@ def host_verdicts(counts: DataFrame, host: str) -> DataFrame:
     A beta prior is fitted to the hosts by the method of moments: its mean is
     the failure rate of all documents, its strength follows from how much more
     the hosts' rates vary than chance explains. Small hosts are drawn to the
-    mean, so a few bad documents do not condemn a host. The table is written
-    to the shared folder; its size then decides how it is joined. A null host
+    mean, so a few bad documents do not condemn a host. Hosts are judged against
+    the mean, so that ordinary ones stay however many documents fail
+    everywhere. The table is written to the shared folder; its size then decides how it is joined. A null host
     is a host of its own.
     """
     hosts = materialize(
@@ -105,8 +107,10 @@ def host_verdicts(counts: DataFrame, host: str) -> DataFrame:
     excess = (squares or 0) / (docs or 1) - mean * mean - chance * max(n_hosts - 1, 0) / (docs or 1)
     strength = min(STRONGEST_PRIOR, max(1.0, chance / excess - 1)) if excess > 0 else STRONGEST_PRIOR
     shrunk = (F.col("_failures") + F.lit(mean * strength)) / (F.col("_docs") + F.lit(strength))
+    error = F.sqrt(shrunk * (1 - shrunk) / (F.col("_docs") + F.lit(strength + 1)))
+    limit = MAX_HOST_ODDS * mean / (1 + (MAX_HOST_ODDS - 1) * mean)
     return hosts.withColumn("host_failure_rate", shrunk).withColumn(
-        "host_rejected", F.col("host_failure_rate") > MAX_HOST_FAILURE_RATE)
+        "host_rejected", shrunk - STANDARD_ERRORS * error > limit)
 
 
 def judge_documents(counts: DataFrame, host: str = "source") -> DataFrame:
