@@ -27,7 +27,9 @@ CARD = r"\d(?:[ -]?\d){12,18}(?![\d])"
 NATIONAL_ID = r"\d{3}-\d{2}-\d{4}(?!\d)"
 CLOUD_KEY = r"AKIA[0-9A-Z]{16}(?![0-9A-Z])"
 LABEL = r"""(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}["']?"""
-CREDENTIAL = LABEL + r"[0-9A-Za-z_/+-]{8,128}+"
+# Up to the closing quote, or else up to white space or any quote, without the punctuation of the sentence.
+SECRET = r"""(?:(?<=")[^"\r\n]{8,}+(?=")|(?<=')[^'\r\n]{8,}+(?=')|[^\s"']{7,}[^\s"'.,;:!?)\]}>])"""
+CREDENTIAL = LABEL + SECRET
 PERSONAL = r"(?<![\p{L}\p{N}._%+-])(?:" + "|".join(
     [EMAIL, IP, DATE, CARD, PHONE, NATIONAL_ID, CLOUD_KEY, CREDENTIAL]) + ")"
 # Every value above holds one of these, which most texts lack.
@@ -122,7 +124,7 @@ def pseudonym(value: Column, key: str = KEY) -> Column:
     return (F.when(only(IP), permute_address(value, key))
             .when(only(DATE), F.coalesce(permute_date(value, key), value))
             .when(only(CARD), permute_card(value, key))
-            .when(only(CREDENTIAL), F.concat(label, permute_letters(
+            .when(value.rlike("^" + LABEL), F.concat(label, permute_letters(
                 F.substring(value, F.length(label) + 1, F.length(value)), key)))
             .otherwise(permute_letters(value, key)))
 
