@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -30,7 +30,7 @@ VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
-# Documents of each language to learn from, at most.
+# Documents of each language to learn from; all, if there are fewer.
 MOST_DOCUMENTS = 1000
 ROUNDS = 4
 # Uses of every piece that each language is credited with beforehand.
@@ -206,18 +206,17 @@ def predict_languages(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """doc_id, held_out, lang_pred and score (0 to 1) for every row of ``docs``.
 
     ``docs`` has doc_id, text and lang, other columns are ignored. Piece
-    probabilities come from at most MOST_DOCUMENTS whole texts of each language,
-    never from the held-out fold or from rows without a language. The score is
+    probabilities come from about MOST_DOCUMENTS whole texts of each language,
+    chosen by a hash of doc_id, never from the held-out fold or from rows without a language. The score is
     the probability of the predicted language given the text, if all languages
     are equally likely; equal ones go to the first by name. Texts that are null
     or have no letter get ``und`` and score 0, and so does every text if there
     is nothing to learn from. Repeated rows are predicted each.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & (fold(F.col("doc_id")) != HELD_OUT)).select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= MOST_DOCUMENTS))
-    chosen = materialize(chosen.select("doc_id").distinct(), "chosen")
-    sample = materialize(docs.where("lang IS NOT NULL").select("doc_id", "lang", "text").join(chosen, "doc_id"), "sample")
+    known = docs.where(F.col("lang").isNotNull() & (fold(F.col("doc_id")) != HELD_OUT)).select("lang", "doc_id", "text")
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sample = materialize(known.join(counts, "lang").where(F.pmod(F.xxhash64("doc_id"), "n") < MOST_DOCUMENTS)
+                         .select("lang", "text"), "sample")
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
     rows = docs.select("doc_id", F.coalesce(fold(F.col("doc_id")) == HELD_OUT, F.lit(False)).alias("held_out"), "text")
     if not languages:

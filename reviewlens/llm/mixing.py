@@ -91,18 +91,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
                 copies: int = MOST_COPIES) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, columns unchanged.
 
-    Only ids and sizes are sorted; the texts move once, to meet their number of
-    copies. Rows that agree in doc_id, source and word count share one decision.
+    Within a source the mix takes the documents up to one place in the queue,
+    for each copy. Those places decide about every document where it lies, so
+    texts never move. Rows that agree in doc_id, source and word count share one
+    place.
     """
-    keys = ["doc_id", "source", "_size"]
-    sized = docs.withColumn("_size", word_count(F.col("text")))
-    taken = (queue_documents(sized.select("doc_id", "source", F.col("_size").alias("size")), weights, share, copies)
-             .groupBy("doc_id", "source", F.col("size").alias("_size")).agg(F.max("copies").alias("_copies"))
-             .where("_copies > 0"))
-    on = [F.col(f"d.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
-    return (sized.alias("d").join(taken.alias("t"), on)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"d.`{c}`") for c in docs.columns]))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    place = F.struct(F.xxhash64("doc_id", "size").alias("shuffle"), "doc_id")
+    # One row per source.
+    ends = materialize(queue_documents(sized, weights, share, copies).groupBy("source").agg(
+        *[F.max(F.when(F.col("copies") > n, place)).alias(f"end{n}") for n in range(copies)]), "ends")
+    place = F.struct(F.xxhash64("d.doc_id", word_count(F.col("d.text"))).alias("shuffle"), F.col("d.doc_id"))
+    times = sum((F.when(place <= F.col(f"e.end{n}"), 1).otherwise(0) for n in range(copies)), F.lit(0))
+    return (docs.alias("d").join(ends.alias("e"), F.col("d.source").eqNullSafe(F.col("e.source")))
+            .select(F.struct("d.*").alias("doc"), F.explode(F.array_repeat(F.lit(1), times)).alias("copy"))
+            .select("doc.*"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
