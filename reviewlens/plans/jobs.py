@@ -197,7 +197,7 @@ def map_truncated_by_mean(spark: SparkSession, tables: str) -> DataFrame:
 
 PAGERANK_ROUNDS = 100
 TOP_K_REVIEWERS = 100
-PAGERANK_TOLERANCE = 1e-10
+PAGERANK_TOLERANCE = 1e-7
 
 
 def co_review_edges(spark: SparkSession, tables: str) -> DataFrame:
@@ -245,7 +245,7 @@ def top_reviewers(spark: SparkSession, tables: str, k: int = TOP_K_REVIEWERS,
 
 def reviewer_pagerank_at_scale(spark: SparkSession, tables: str, rounds: int = PAGERANK_ROUNDS) -> DataFrame:
     """PageRank and degree of every reviewer of the premiere season, which one film dominates."""
-    return pagerank.reviewer_pagerank_with_degree(read_table(spark, tables, "premiere_reviews"), rounds)
+    return pagerank.reviewer_ranks(read_table(spark, tables, "premiere_reviews"), rounds)
 
 
 def similar_products(spark: SparkSession, tables: str, n: int = SIMILAR_PRODUCTS) -> DataFrame:
