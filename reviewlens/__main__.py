@@ -17,10 +17,8 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from reviewlens.plans import ingest, jobs, reports
-from reviewlens.sources import requests
+from reviewlens.plans import command_report, ingest, jobs, reports
 from reviewlens.sources.tables import read_reviews, read_table
 
 
@@ -32,19 +30,15 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"reviewlens-{args.mode}").getOrCreate()
     if args.mode == "commands":
-        reports.write_lines(jobs.command_report(spark, args.tables), args.target, "command_file")
+        command_report.write_command_reports(
+            read_reviews(spark, args.tables), read_table(spark, args.tables, "command_lines"), args.target)
     elif args.mode == "pagerank":
         reports.write_lines(jobs.reviewer_pagerank_report(spark, args.tables), args.target)
     elif args.mode == "recommend":
-        blocks = jobs.recommendation_report(spark, args.tables)
-        files = requests.requested_users(read_table(spark, args.tables, "review_requests"))
-        per_file = files.select("request_file", "user_id").distinct().join(blocks, "user_id")
-        (per_file.repartition("request_file").sortWithinPartitions("request_file", "user_id")
-         .select("request_file", F.col("block").alias("line"))
-         .write.partitionBy("request_file").text(args.target))
+        reports.write_recommendation_files(jobs.recommendation_report(spark, args.tables),
+                                           read_table(spark, args.tables, "review_requests"), args.target)
     elif args.mode == "map":
-        for row in reports.map_line(jobs.als_map_evaluation(spark, args.tables)).collect():
-            print(row.line)
+        jobs.als_map_evaluation(spark, args.tables)
     elif args.mode == "ingest":
         ingest.load_lines(read_table(spark, args.tables, "review_lines"), args.target)
         base = read_reviews(spark, args.tables)

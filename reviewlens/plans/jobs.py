@@ -15,7 +15,7 @@ from reviewlens.operators import (approx, evaluation, graph, helpfulness, pagera
                                   scores, similar, words)
 from reviewlens.plans import command_report as command_report_job
 from reviewlens.plans import ingest, reports
-from reviewlens.session import work_dir
+from reviewlens.session import materialize, work_dir
 from reviewlens.sources import commands, requests, review_lines
 from reviewlens.sources.tables import read_holdout, read_reviews, read_table
 
@@ -284,7 +284,7 @@ def ingest_review_files_strict(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_review_files_once(spark: SparkSession, tables: str) -> DataFrame:
-    """The review table after loading the delivered files into a new store.
+    """The updated review table, written after loading the delivered files into a new store.
 
     The load runs twice to show that a rerun adds nothing.
     """
@@ -292,7 +292,7 @@ def load_review_files_once(spark: SparkSession, tables: str) -> DataFrame:
     lines = read_table(spark, tables, "review_lines")
     ingest.load_lines(lines, store)
     ingest.load_lines(lines, store)
-    return ingest.review_table_after_load(read_reviews(spark, tables), store)
+    return materialize(ingest.review_table_after_load(read_reviews(spark, tables), store), "reviews")
 
 
 # Recommendations from the ALS factor model.
@@ -375,17 +375,25 @@ def recommend_all_users(spark: SparkSession, tables: str, n: int = TOP_N_RECOMME
 
 
 def recommendation_report(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
-    """Each requested user's recommendations as a text block."""
-    r = read_reviews(spark, tables)
-    users = requests.known_users(r, _requests(spark, tables))
+    """Each requested user's recommendations as a text block.
+
+    Every request file gets one text file with its users' blocks, named by its second line.
+    """
+    r, asked = read_reviews(spark, tables), _requests(spark, tables)
+    users = requests.known_users(r, asked)
     recs = recommend.recommend(recommend.train_als(r), r, users, n)
-    return reports.recommendation_blocks(recs, users)
+    blocks = materialize(reports.recommendation_blocks(recs, users), "recommendations")
+    reports.write_recommendation_files(blocks, asked, work_dir(spark, "recommendation-reports"))
+    return blocks
 
 
 def als_map_evaluation(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean average precision of the ALS rankings against the holdout reviews."""
+    """Mean average precision of the ALS rankings against the holdout reviews, which is also printed."""
     train = read_reviews(spark, tables)
-    return recommend.model_map(recommend.train_als(train), train, read_holdout(spark, tables))
+    found = materialize(recommend.model_map(recommend.train_als(train), train, read_holdout(spark, tables)), "map")
+    for row in reports.map_line(found).collect():
+        print(row.line)
+    return found
 
 
 # Command files and text reports.
@@ -396,22 +404,29 @@ def parse_command_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def command_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Every command file's queries run over the reviews, as report lines per file."""
-    return command_report_job.command_report(read_reviews(spark, tables),
-                                             read_table(spark, tables, "command_lines"))
+    """Every command file's queries run over the reviews and written as one report file each; their lines."""
+    return command_report_job.write_command_reports(
+        read_reviews(spark, tables), read_table(spark, tables, "command_lines"), work_dir(spark, "command-reports"))
+
+
+def _written(lines: DataFrame, name: str) -> DataFrame:
+    """Write a report as one text file in a new folder; what the file holds."""
+    folder = work_dir(lines.sparkSession, name)
+    reports.write_lines(lines, folder)
+    return reports.read_report(lines.sparkSession, folder).select(F.col("line_no").cast("int"), "line")
 
 
 def query_report_lines(spark: SparkSession, tables: str, k: int = TOP_K_PRODUCTS) -> DataFrame:
-    """The top-k review-count result as report text lines."""
+    """The top-k review-count result, written as a text report; its lines."""
     top = scores.top_products_by_review_count(read_reviews(spark, tables), k)
-    return reports.review_count_lines(top, k)
+    return _written(reports.review_count_lines(top, k), "review-counts")
 
 
 def reviewer_pagerank_report(spark: SparkSession, tables: str, k: int = TOP_K_REVIEWERS,
                              rounds: int = PAGERANK_ROUNDS) -> DataFrame:
-    """The top reviewers by PageRank as report text lines."""
+    """The top reviewers by PageRank, written as a text report; its lines."""
     ranks = pagerank.reviewer_pagerank(read_reviews(spark, tables), rounds=rounds)
-    return reports.pagerank_lines(pagerank.top_positions(ranks, k))
+    return _written(reports.pagerank_lines(pagerank.top_positions(ranks, k)), "pagerank-report")
 
 
 def pagerank_report_file(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

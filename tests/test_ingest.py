@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reviewlens.plans import ingest, jobs
+from reviewlens.plans.command_report import answer_from_text
 from reviewlens.session import work_dir
 from reviewlens.sources import review_lines as rl
 from reviewlens.sources.tables import REVIEW_LINES_SCHEMA, read_reviews, read_table
@@ -115,8 +116,45 @@ def test_delivered_text_files_round_trip(spark, tmp_path):
     body = GOOD + "\r\n" + GOOD.replace("P1", "P2") + "\n\n" + GOOD.split("review/score")[0] + "\n"
     (tmp_path / "reviews-1.txt").write_bytes(body.encode("utf-8"))
     lines = rl.read_delivered_files(spark, str(tmp_path))
-    assert sorted(r.line_no for r in lines.collect()) == [1, 2, 3, 4]
+    assert sorted((r.file_name, r.line_no) for r in lines.collect()) == [("reviews-1.txt", n) for n in range(1, 5)]
     parsed = sorted((r.line_no, r.product_id) for r in rl.parsed_reviews(lines).collect())
     assert parsed == [(1, "P1"), (2, "P2")]
     reasons = sorted((r.line_no, r.reason) for r in rl.quarantined_lines(lines).collect())
     assert reasons == [(3, "blank"), (4, "missing_label")]
+
+
+def test_lines_of_a_file_in_many_splits_keep_their_numbers(spark, tmp_path):
+    # Made-up files in folders; only line feeds end a line.
+    deep = tmp_path / "day 1+2" / "é%20"
+    deep.mkdir(parents=True)
+    bodies = {"day 1+2/é%20/long.txt": [f"{i} " + "x" * (i % 97) + "\r" * (i % 2) for i in range(3000)],
+              "short.txt": ["only line"], "day 1+2/blank.txt": ["", "", "\u2028 \x0b"]}
+    for name, lines in bodies.items():
+        (tmp_path / name).write_bytes("".join(line + "\n" for line in lines).encode())
+    (tmp_path / "nothing.txt").write_bytes(b"")
+    settings = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "10"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = rl.read_delivered_files(spark, str(tmp_path)).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = [(name, i, line) for name, lines in bodies.items() for i, line in enumerate(lines, 1)]
+    assert sorted((r.file_name, r.line_no, r.line) for r in rows) == sorted(expected)
+
+
+def test_text_files_become_finished_reports(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text(GOOD + "\n\n" + GOOD.replace("P1", "P2") + "\n" + GOOD + "\n")
+    rows = [("c1", 1, "/in"), ("c1", 2, "/out/first.txt"), ("c1", 3, "mostReviewedProduct"), ("c1", 4, "moviesCount"),
+            ("c2", 1, "/in"), ("c2", 2, "/out/second.txt"), ("c2", 3, "noSuchCommand")]
+    commands = spark.createDataFrame(rows, "command_file string, line_no int, line string")
+    got = answer_from_text(spark, str(tmp_path / "in"), commands, str(tmp_path / "reports"))
+    lines = (tmp_path / "reports/out/first.txt").read_text().splitlines()
+    assert lines[0] == "mostReviewedProduct" and lines[1].endswith("is P1") and lines[-1].endswith("[2].")
+    assert sorted(spark_rows(got)) == [("c1", i, line) for i, line in enumerate(lines, 1)]
+    assert (tmp_path / "reports/out/second.txt").read_text() == ""
+    with pytest.raises(FileExistsError):
+        answer_from_text(spark, str(tmp_path / "in"), commands, str(tmp_path / "reports"))

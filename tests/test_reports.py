@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reviewlens.plans import jobs
+from reviewlens.plans import jobs, reports
 from reviewlens.plans.reports import write_lines
 from reviewlens.session import work_dir
 from reviewlens.sources.commands import parse_command_files
@@ -113,3 +113,13 @@ def test_numbers_beyond_the_row_limit_are_invalid(spark, sf001):
     from reviewlens.plans.command_report import query_report
     lines = [r.line for r in query_report(jobs.read_reviews(spark, sf001), "getTopKMoviesAverage 99999999999").collect()]
     assert any("invalid argument" in line for line in lines)
+
+
+def test_each_request_file_gets_its_blocks(spark, tmp_path):
+    asked = spark.createDataFrame(
+        [("r1", 1, "/in"), ("r1", 2, "/out/a.txt"), ("r1", 3, "U2"), ("r1", 4, "U1"), ("r1", 5, "U2"), ("r2", 3, "nobody")],
+        "request_file string, line_no int, requested_user string")
+    blocks = spark.createDataFrame([("U1", "one\n1. P"), ("U2", "two")], "user_id string, block string")
+    reports.write_recommendation_files(blocks, asked, str(tmp_path))
+    assert (tmp_path / "out/a.txt").read_text() == "two\none\n1. P\n"
+    assert (tmp_path / "r2.report").read_text() == ""
