@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from reviewlens.llm.common import read_table
 
 ROUNDS = 8
-KEY = "reviewlens"
+# The key of jobs whose session does not set one; everybody knows it.
+KEY, KEY_SETTING = "reviewlens", "spark.reviewlens.pseudonymKey"
 
 EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
@@ -48,14 +49,22 @@ def permute(symbols: Column, key: str) -> Column:
     def one_round(state: Column, r: Column) -> Column:
         other = F.array_join(F.transform(
             F.filter(state, lambda s, i: i % 2 != r % 2), lambda s: s["v"].cast("string")), " ")
-        digest = F.sha2(F.concat_ws(":", F.lit(key), r.cast("string"), F.size(state).cast("string"), other), 512)
+        seed = F.concat_ws(":", F.lit(key), r.cast("string"), F.size(state).cast("string"), other)
+
+        def masks(seed: Column) -> Column:
+            # A digest masks 25 symbols; half of all are masked in a round.
+            return F.transform(F.sequence(F.lit(0), F.floor(F.size(state) / 50).cast("int")),
+                               lambda n: F.sha2(F.concat_ws(":", seed, n.cast("string")), 512))
+
+        def add(found: Column) -> Column:
+            def mask(i: Column) -> Column:
+                place = F.floor(i / 2).cast("int") % 25
+                return F.conv(F.substring(F.get(found, F.floor(i / 50).cast("int")), place * 5 + 1, F.lit(5)), 16, 10).cast("int")
 
-        def add(mask: Column) -> Column:
             return F.transform(state, lambda s, i: F.when(i % 2 == r % 2, F.struct(
-                ((s["v"] + F.conv(F.substring(mask, (i % 25) * 5 + 1, F.lit(5)), 16, 10).cast("int")) % s["q"])
-                .alias("v"), s["q"].alias("q"))).otherwise(s))
+                ((s["v"] + mask(i)) % s["q"]).alias("v"), s["q"].alias("q"))).otherwise(s))
 
-        return let(digest, add)
+        return let(let(seed, masks), add)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), symbols, one_round)
 
@@ -129,14 +138,15 @@ def pseudonym(value: Column, key: str = KEY) -> Column:
             .otherwise(permute_letters(value, key)))
 
 
-def pseudonymise(docs: DataFrame, key: str = KEY) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with the personal values in ``text`` replaced; all other columns stay.
 
     The text is cut at the matches and put together again with their
     pseudonyms, so everything between them is unchanged. Texts without a match,
-    empty and null texts stay as they are. Pass a secret ``key`` of your own:
-    whoever knows it can undo the pseudonyms.
+    empty and null texts stay as they are. Pass a secret ``key`` or set it in the
+    session as KEY_SETTING: whoever knows it can undo the pseudonyms.
     """
+    key = key or docs.sparkSession.conf.get(KEY_SETTING, KEY)
     text = F.col("text")
     between, found = F.split(text, PERSONAL, -1), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     replaced = F.array_join(F.zip_with(between, found, lambda b, m: F.concat(
