@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import (approx, evaluation, graph, helpfulness, pagerank, ranking, recommend,
-                                  scores, similar, words)
+from reviewlens.operators import (approx, editions, evaluation, graph, helpfulness, model_choice, pagerank, ranking,
+                                  recommend, scores, similar, words)
 from reviewlens.plans import command_report as command_report_job
 from reviewlens.plans import ingest, reports
 from reviewlens.session import materialize, work_dir
@@ -55,6 +55,11 @@ def top_products_by_average(spark: SparkSession, tables: str, k: int = TOP_K_PRO
     return scores.top_products_by_average(read_reviews(spark, tables), k)
 
 
+def film_scores_over_editions(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean score per film, its editions merged and each shared review counted once."""
+    return editions.film_scores(read_reviews(spark, tables))
+
+
 def best_product(spark: SparkSession, tables: str) -> DataFrame:
     """The product with the best rounded mean score."""
     return scores.best_product(read_reviews(spark, tables))
@@ -374,6 +379,12 @@ def recommend_all_users(spark: SparkSession, tables: str, n: int = TOP_N_RECOMME
     return recommend.recommend(recommend.train_als(r), r, users, n, exclude_seen=True)
 
 
+def select_factor_model(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Errors of six factor models on the holdout reviews; the best is saved under ``path`` for later use."""
+    return model_choice.choose_factor_model(read_reviews(spark, tables), read_holdout(spark, tables),
+                                            path or work_dir(spark, "factor-model"))
+
+
 def recommendation_report(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
     """Each requested user's recommendations as a text block.
 
