@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import (approx, editions, evaluation, graph, helpfulness, model_choice, pagerank, ranking,
-                                  recommend, scores, similar, words)
+from reviewlens.operators import (approx, editions, evaluation, factor_search, graph, helpfulness, model_choice,
+                                  pagerank, ranking, recommend, scores, similar, words)
 from reviewlens.plans import command_report as command_report_job
 from reviewlens.plans import ingest, reports
 from reviewlens.session import materialize, work_dir
@@ -379,6 +379,12 @@ def recommend_all_users(spark: SparkSession, tables: str, n: int = TOP_N_RECOMME
     return recommend.recommend(recommend.train_als(r), r, users, n, exclude_seen=True)
 
 
+def recommend_candidates_fast(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
+    """Ten recommendations for every reviewer out of all that others reviewed, searched by bounds and checked."""
+    r = read_reviews(spark, tables)
+    return factor_search.checked_best_products(recommend.train_als(r), r, r.select("user_id").distinct(), n)
+
+
 def select_factor_model(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Errors of six factor models on the holdout reviews; the best is saved under ``path`` for later use."""
     return model_choice.choose_factor_model(read_reviews(spark, tables), read_holdout(spark, tables),
@@ -401,7 +407,7 @@ def recommendation_report(spark: SparkSession, tables: str, n: int = TOP_N_RECOM
 def als_map_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Mean average precision of the ALS rankings against the holdout reviews, which is also printed."""
     train = read_reviews(spark, tables)
-    found = materialize(recommend.model_map(recommend.train_als(train), train, read_holdout(spark, tables)), "map")
+    found = materialize(factor_search.model_map(recommend.train_als(train), train, read_holdout(spark, tables)), "map")
     for row in reports.map_line(found).collect():
         print(row.line)
     return found

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.operators import recommend
+from reviewlens.operators import factor_search, recommend
 from reviewlens.operators.ranking import dense_index
 from reviewlens.plans import jobs
 from reviewlens.sources import requests
@@ -148,7 +148,7 @@ def test_crossed_train_and_test_give_map_one_for_any_model(spark):
 
     train, test = frame(train_rows), frame(test_rows)
     model = recommend.train_als(train, rank=2, iterations=3)
-    assert spark_rows(recommend.model_map(model, train, test)) == [(1.0, 7)]
+    assert spark_rows(factor_search.model_map(model, train, test)) == [(1.0, 7)]
 
 
 def test_saved_model_predicts_the_same(spark, sf001, model_and_reviews):
