@@ -22,7 +22,16 @@ KEY, KEY_SETTING = "reviewlens", "spark.reviewlens.pseudonymKey"
 
 EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
-DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
+YEAR, MONTH, DAY = r"(?:19|20)\d\d", r"(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
+# How dates are written, how they are read, and how their pseudonyms are written. The
+# first form that fits counts, so 05/06/2001 is read with the day first.
+DATES = [
+    (rf"{YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)", "yyyy-MM-dd", "yyyy-MM-dd"),
+    (rf"{DAY}\.{MONTH}\.{YEAR}(?!\d)", "d.M.yyyy", "dd.MM.yyyy"),
+    (rf"{DAY}/{MONTH}/{YEAR}(?!\d)", "d/M/yyyy", "dd/MM/yyyy"),
+    (rf"{MONTH}/{DAY}/{YEAR}(?!\d)", "M/d/yyyy", "MM/dd/yyyy"),
+]
+DATE = "(?:" + "|".join(pattern for pattern, _, _ in DATES) + ")"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
 CARD = r"\d(?:[ -]?\d){12,18}(?![\d])"
 NATIONAL_ID = r"\d{3}-\d{2}-\d{4}(?!\d)"
@@ -100,12 +109,23 @@ def permute_address(value: Column, key: str) -> Column:
 
 
 def permute_date(value: Column, key: str) -> Column:
-    """A day from 1900 to 2099 becomes another; null if there is no such day."""
+    """A day from 1900 to 2099 becomes another, written in the same form; null if there is no such day.
+
+    One day has one pseudonym, in whatever form it is written.
+    """
+    read, form = F.lit(None).cast("date"), F.lit(None).cast("string")
+    for pattern, reading, writing in reversed(DATES):
+        fits = value.rlike(f"^{pattern}$")
+        read, form = F.when(fits, F.try_to_date(value, reading)).otherwise(read), F.when(fits, writing).otherwise(form)
+    return let(F.struct(F.date_diff(read, F.lit(FIRST_DAY).cast("date")).alias("day"), form.alias("form")),
+               lambda found: _other_day(found["day"], found["form"], key))
+
+
+def _other_day(day: Column, form: Column, key: str) -> Column:
     high, low = DAY_RADICES
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     parts = F.array(symbol(F.floor(day / low), F.lit(high)), symbol(day % low, F.lit(low)))
-    return F.when(day.isNotNull(), let(permute(parts, key), lambda s: F.date_add(
-        F.lit(FIRST_DAY).cast("date"), F.get(s, F.lit(0))["v"] * low + F.get(s, F.lit(1))["v"]).cast("string")))
+    return F.when(day.isNotNull(), let(permute(parts, key), lambda s: F.call_function("date_format", F.date_add(
+        F.lit(FIRST_DAY).cast("date"), F.get(s, F.lit(0))["v"] * low + F.get(s, F.lit(1))["v"]), form)))
 
 
 def check_digit(digits: Column) -> Column:
