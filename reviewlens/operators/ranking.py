@@ -99,4 +99,4 @@ def count_before(rows: DataFrame, group: str, order: str, flags: Sequence[str],
     joined = local.join(prefix, [group, "_blk"])
     return joined.select(
         *[c for c in rows.columns if c != "_blk"],
-        *[(F.col(f"_p_{f}") + F.col(f"_l_{f}")).cast("long").alias(f"before_{f}") for f in flags])
+        *[(F.col(f"_p_{f}") + F.col(f"_l_{f}")).alias(f"before_{f}") for f in flags])

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import (approx, editions, evaluation, factor_search, graph, helpfulness, model_choice,
-                                  pagerank, ranking, recommend, scores, similar, words)
+from reviewlens.operators import (approx, editions, evaluation, factor_search, fair_scores, fold_in, graph, helpfulness,
+                                  history, keywords, model_choice, pagerank, ranking, recommend, scores, similar, words)
 from reviewlens.plans import command_report as command_report_job
 from reviewlens.plans import ingest, reports
 from reviewlens.session import materialize, work_dir
@@ -28,6 +28,7 @@ TOP_Y_PRODUCTS = 100
 TOP_X_WORDS = 10
 TOP_K_HELPFUL = 100
 SIMILAR_PRODUCTS = 10
+PRODUCT_KEYWORDS = 10
 TEST_SHARE = 0.2
 PRODUCT_FRAGMENT = "7K"
 PRODUCT_EXACT = "X4TNZC7P53"
@@ -102,6 +103,16 @@ def product_score_summary(spark: SparkSession, tables: str) -> DataFrame:
     return scores.product_score_summary(read_reviews(spark, tables))
 
 
+def fair_product_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per product: mean score, and the score corrected for its reviewers' habits and for few reviews."""
+    return fair_scores.fair_product_scores(read_reviews(spark, tables))
+
+
+def review_history_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Every review with what earlier reviews said of its product and by its reviewer."""
+    return history.review_history_features(read_reviews(spark, tables), read_holdout(spark, tables))
+
+
 def user_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per reviewer: review rows, distinct products, mean score given."""
     return scores.user_activity_summary(read_reviews(spark, tables))
@@ -154,6 +165,11 @@ def top_words_per_top_product(spark: SparkSession, tables: str, y: int = TOP_Y_P
     return words.top_words_per_top_product(read_reviews(spark, tables), y, x)
 
 
+def product_keywords(spark: SparkSession, tables: str, k: int = PRODUCT_KEYWORDS) -> DataFrame:
+    """For each product, the k words that set its reviews apart from those of other products."""
+    return keywords.product_keywords(read_reviews(spark, tables), k)
+
+
 # Ranking evaluation of the training-mean baseline against the holdout reviews.
 
 def relevant_items(spark: SparkSession, tables: str) -> DataFrame:
@@ -391,6 +407,17 @@ def select_factor_model(spark: SparkSession, tables: str, path: str | None = Non
                                             path or work_dir(spark, "factor-model"))
 
 
+def recommend_new_reviewers(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS,
+                            path: str | None = None) -> DataFrame:
+    """Ten recommendations per reviewer who first appears in the holdout reviews.
+
+    The model is trained on the reviews alone, saved under ``path`` and read back unchanged.
+    """
+    r, path = read_reviews(spark, tables), path or work_dir(spark, "factor-model")
+    recommend.train_als(r).save(path)
+    return fold_in.recommend_new_reviewers(recommend.FactorModel.load(spark, path), r, read_holdout(spark, tables), n)
+
+
 def recommendation_report(spark: SparkSession, tables: str, n: int = TOP_N_RECOMMENDATIONS) -> DataFrame:
     """Each requested user's recommendations as a text block.
 

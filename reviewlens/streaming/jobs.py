@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import ingest
 from reviewlens.session import work_dir
-from reviewlens.sources.tables import REVIEW_LINES_SCHEMA, REVIEW_SCHEMA, read_stream, table_path
-from reviewlens.streaming import aggregates, state
+from reviewlens.sources.tables import REVIEW_LINES_SCHEMA, REVIEW_SCHEMA, read_reviews, read_stream, table_path
+from reviewlens.streaming import aggregates, charts, state
 
 # Files per micro-batch: bounds the size of each batch when a backlog is replayed.
 MAX_FILES_PER_TRIGGER = 64
@@ -83,3 +83,9 @@ def ingest_review_stream(spark: SparkSession, tables: str) -> DataFrame:
     work = work_dir(spark, "stream-ingest")
     run_ingest(spark, table_path(tables, "review_lines"), f"{work}/store", f"{work}/checkpoint")
     return ingest.stored_reviews(spark, f"{work}/store")
+
+
+def stream_monthly_charts(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most reviewed products of every month, after all review lines have arrived."""
+    return charts.run_charts(spark, read_reviews(spark, tables), table_path(tables, "review_lines"),
+                             work_dir(spark, "stream-charts"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions import round5
-from reviewlens.operators import helpfulness, scores, words
+from reviewlens.operators import helpfulness, history, keywords, scores, words
 from reviewlens.plans import jobs
 from reviewlens.sources.tables import REVIEW_SCHEMA
 from tests.conftest import duck_rows, same_rows, spark_rows
@@ -31,6 +31,8 @@ SQL_CASES = [
     (jobs.product_score_summary, scores.PRODUCT_SCORE_SUMMARY_SQL, False),
     (jobs.user_activity_summary, scores.USER_ACTIVITY_SUMMARY_SQL, False),
     (jobs.repeated_review_rows, scores.REPEATED_REVIEW_ROWS_SQL, False),
+    (jobs.review_history_features, history.REVIEW_HISTORY_FEATURES_SQL, False),
+    (jobs.product_keywords, keywords.PRODUCT_KEYWORDS_SQL.format(k=jobs.PRODUCT_KEYWORDS), False),
     (jobs.monthly_review_volume, scores.MONTHLY_REVIEW_VOLUME_SQL, False),
     (jobs.helpfulness_votes, helpfulness.HELPFULNESS_VOTES_SQL, False),
     (jobs.user_helpfulness_all, helpfulness.USER_HELPFULNESS_ALL_SQL, False),
