@@ -2,12 +2,9 @@
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
   relative standard error, well inside a 5% bound.
-* Heavy-hitter words are found in one scan with a per-partition threshold:
-  each task counts the words of its partition with Arrow compute and emits
-  only the words above ``eps`` of its own word total, plus that total. A word
-  is then missed in a partition only when it holds at most ``eps`` of it, so
-  the summed estimate undercounts by at most ``eps * N``; the shuffle carries
-  at most ``1 / eps`` words per partition however large the vocabulary.
+* Heavy-hitter words come from Spark's ``approx_top_k`` sketch. Each task counts
+  words in a table of bounded size and the tables are merged, so what travels
+  does not grow with the texts or their vocabulary.
 * Per-product review counts are exact: listing every product already needs
   one grouped shuffle by product, which is all an exact count costs, so a
   sketch would add error without saving work.
@@ -15,14 +12,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import materialize
+from reviewlens.functions import words
 
 # Relative standard error of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -31,8 +26,8 @@ DISTINCT_RSD = 0.01
 SUPPORT = 0.002
 FLOOR = 0.001
 EPS = 0.0005
-
-_LOCAL_SCHEMA = "word string, local_count bigint, words bigint"
+# A sketch that tracks n words errs by at most this share of all words, divided by n.
+SKETCH_ERROR = 3.5
 
 
 def approx_distinct(df: DataFrame, column: str, alias: str) -> DataFrame:
@@ -40,55 +35,18 @@ def approx_distinct(df: DataFrame, column: str, alias: str) -> DataFrame:
     return df.agg(F.approx_count_distinct(column, DISTINCT_RSD).cast("double").alias(alias))
 
 
-def _split_words(text: pa.Array) -> pa.Array:
-    """Flat array of the words of a text array (same rule as ``functions.text.words``)."""
-    text = text.filter(pc.is_valid(text))
-    trimmed = pc.utf8_rtrim(text, characters=" ")
-    keep = pc.or_(pc.equal(text, ""), pc.not_equal(trimmed, ""))
-    return pc.list_flatten(pc.split_pattern(trimmed.filter(keep), pattern=" "))
-
-
-def _local_heavy_words(eps: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = []
-        total = 0
-        for batch in batches:
-            flat = _split_words(batch.column(0))
-            total += len(flat)
-            if len(flat):
-                counts = pc.value_counts(flat)
-                tables.append(pa.table({"word": counts.field("values"),
-                                        "n": counts.field("counts").cast(pa.int64())}))
-        if tables:
-            merged = pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")])
-            heavy = merged.filter(pc.greater(merged["n_sum"], eps * total))
-            yield pa.RecordBatch.from_pydict({
-                "word": heavy["word"].combine_chunks().cast(pa.string()),
-                "local_count": heavy["n_sum"].combine_chunks(),
-                "words": pa.array([0] * heavy.num_rows, pa.int64())})
-        yield pa.RecordBatch.from_pydict({
-            "word": pa.array([None], pa.string()),
-            "local_count": pa.array([0], pa.int64()),
-            "words": pa.array([total], pa.int64())})
-
-    return run
-
-
 def heavy_hitter_words(reviews: DataFrame, eps: float = EPS, support: float = SUPPORT,
                        floor: float = FLOOR) -> DataFrame:
     """(word, occurrences_estimate) for the frequent words of all review texts."""
     if not (0 < eps and floor < support and eps <= (support - floor) / 2):
         raise ValueError("need 0 < eps <= (support - floor) / 2")
-    local = reviews.select("review_text").mapInArrow(_local_heavy_words(eps), _LOCAL_SCHEMA)
-    # At most 1 / eps words per partition plus one total row each: small, so
-    # it is written once and the grand total is read back as one number.
-    summed = materialize(
-        local.groupBy("word").agg(F.sum("local_count").alias("est"), F.sum("words").alias("n")),
-        "heavy-words")
-    total = summed.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
-    cut = (floor + support) / 2 * total
-    return (summed.where(F.col("word").isNotNull() & (F.col("est") >= F.lit(cut)))
-            .select("word", F.col("est").cast("long").alias("occurrences_estimate")))
+    # No more than 1 / (floor - eps) words can reach the floor by their estimates.
+    most, tracked = math.ceil(1 / (floor - eps)), math.ceil(SKETCH_ERROR / eps)
+    found = reviews.select(F.explode(words("review_text")).alias("word")).agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(max(most, tracked))).alias("top"),
+        F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= (floor + support) / 2 * F.col("n"))
+            .select(F.col("item").alias("word"), F.col("count").alias("occurrences_estimate")))
 
 
 def product_review_counts(reviews: DataFrame) -> DataFrame:
