@@ -31,6 +31,8 @@ WORD_END = "</w>"
 # One character that stands for the end of a word inside the encoder.
 END = "\0"
 MOST_CACHED = 400_000
+# Longer strings without a space are encoded anew each time, which bounds the memory of a worker.
+LONGEST_CACHED = 64
 
 
 def byte_letters() -> list[str]:
@@ -136,9 +138,10 @@ class WordEncoder:
             len(words) > 1 and self.chunks.get(w) or self.encode_word(
                 w if w.isascii() and w.isprintable() else "".join(map(self.letters.__getitem__, w.encode())))
             for w in words))
-        if len(self.chunks) >= MOST_CACHED:
-            self.chunks.clear()
-        self.chunks[chunk] = ids
+        if len(chunk) <= LONGEST_CACHED:
+            if len(self.chunks) >= MOST_CACHED:
+                self.chunks.clear()
+            self.chunks[chunk] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
@@ -178,7 +181,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, with_tokens: bool = False)
     workers (a few MB). Each whole text is encoded and decoded again from its
     ids. Null and empty texts have no tokens; repeated rows give repeated rows;
     other columns are ignored. A worker keeps the tokens of recent words, up to
-    a fixed number.
+    a fixed number and length.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
