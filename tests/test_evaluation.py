@@ -58,3 +58,17 @@ def test_ranked_hits_number_hits_in_rank_order(spark):
                                      "user_id string, product_id string")
     got = sorted(spark_rows(evaluation.ranked_hits(scored, relevant)))
     assert got == [("UA", "B", 2, 1), ("UA", "D", 4, 2), ("UA", "G", 7, 3), ("UB", "B", 2, 1)]
+
+
+def test_product_blocks_count_excluded_products_ahead(spark):
+    products = spark.createDataFrame([(f"P{i:02}", i) for i in range(1, 24)], "product_id string, position int")
+    out = {"UA": {1, 2, 5, 12, 23}, "UB": set(), "UC": set(range(1, 24))}
+    excluded = spark.createDataFrame([(u, f"P{i:02}") for u, some in out.items() for i in some] * 2,
+                                     "user_id string, product_id string")
+    users = spark.createDataFrame([(u,) for u in out], "user_id string")
+    pairs = evaluation.product_blocks(users, products, excluded, block=4)
+    got = sorted(spark_rows(pairs.select("user_id", "position", "ahead")))
+    assert got == [(u, i, sum(x < i for x in some)) for u, some in out.items() for i in range(1, 24) if i not in some]
+    # Once made, pairs stay where they are.
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Join")]
