@@ -161,3 +161,21 @@ def test_saved_model_predicts_the_same(spark, sf001, model_and_reviews):
     a = sorted(spark_rows(recommend.scored_pairs(model, r, users)))
     b = sorted(spark_rows(recommend.scored_pairs(again, r, users)))
     assert a == b
+
+
+def test_best_products_over_several_blocks(spark):
+    # Made-up factors with many equal predictions; one user reviewed all but two products, one has no numbers.
+    products = [(f"P{i:02}", i, [float(i % 3), 1.0]) for i in range(1, 31)]
+    users = [("UA", [1.0, 0.5]), ("UB", [-1.0, 0.0]), ("UC", [0.0, 0.0]), ("UD", [float("nan"), 1.0])]
+    out = {("UA", "P02"), ("UA", "P29"), *(("UB", p) for p, i, _ in products if i not in (7, 9))}
+    people = spark.createDataFrame(users, "user_id string, uf array<double>")
+    items = spark.createDataFrame(products, "product_id string, position int, pf array<float>")
+    best = recommend.best_products(people, items, spark.createDataFrame(sorted(out), "user_id string, product_id string"), 4, block=7)
+    got = {}
+    for user, position, product, _ in sorted(spark_rows(best)):
+        got.setdefault(user, []).append((position, product))
+    for user, uf in users:
+        left = sorted((-sum(x * y for x, y in zip(uf, pf)) if user != "UD" else 0.0, p) for p, _, pf in products if (user, p) not in out)
+        assert got[user] == [(i, p) for i, (_, p) in enumerate(left[:4], 1)]
+    # Only the best of each block are sorted.
+    assert "CoGroupsInArrow" in best._jdf.queryExecution().executedPlan().toString()
