@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.evaluation import product_blocks
-from reviewlens.operators.recommend import REGULARIZATION, TOP_N, FactorModel, dot, reviewed_pairs, top_n
+from reviewlens.operators.recommend import REGULARIZATION, TOP_N, FactorModel, best_products, reviewed_pairs
 from reviewlens.session import materialize
 
 
@@ -58,5 +57,4 @@ def recommend_new_reviewers(model: FactorModel, reviews: DataFrame, later: DataF
     """The n best products per new reviewer, none that they reviewed: user_id, position, product_id, prediction."""
     rated = materialize(first_reviews(reviews, later).where(F.col("score").isNotNull()), "first-reviews")
     users = materialize(new_user_factors(model, rated), "new-user-factors")
-    pairs = product_blocks(users, model.product_factors(), reviewed_pairs(rated))
-    return top_n(pairs.select("user_id", "product_id", dot("uf", "pf", model.model.rank).alias("prediction")), n)
+    return best_products(users, model.product_factors(), reviewed_pairs(rated), n)
