@@ -186,3 +186,18 @@ def test_split_keeps_every_review(spark, sf001):
     total, test = rows.count(), rows.where("part = 'test'").count()
     assert total == read_reviews(spark, sf001).count()
     assert abs(test - 0.2 * total) <= 3 * total ** 0.5
+
+
+def test_pair_corrections_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BLOCK_NODES", 3)
+    # Made-up keys: 0 holds all nodes and is shared, 1 every second and is shared, 2 the first ten.
+    groups = {0: range(40), 1: range(0, 40, 2), 2: range(10)}
+    rows = [(k, n, k < 2) for k, nodes in groups.items() for n in nodes]
+    found = graph.pair_corrections(spark.createDataFrame(rows, "key int, node int, shared boolean"), 40)
+    assert sorted(spark_rows(found)) == [(a, b, -1) for a in range(0, 40, 2) for b in range(0, 40, 2) if a != b]
+
+
+def test_one_popular_product_needs_no_edges(spark):
+    reviews = reviews_of(spark, [("P1", f"U{i}") for i in range(50)] + [(f"Q{i % 9}", f"U{i}") for i in range(9)])
+    assert pagerank.co_reviewers(reviews).edges.count() == 0
+    assert {(r.out_degree, round(r.pagerank, 9)) for r in pagerank.reviewer_ranks(reviews, 20).collect()} == {(49, 1.0)}
