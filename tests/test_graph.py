@@ -201,3 +201,10 @@ def test_one_popular_product_needs_no_edges(spark):
     reviews = reviews_of(spark, [("P1", f"U{i}") for i in range(50)] + [(f"Q{i % 9}", f"U{i}") for i in range(9)])
     assert pagerank.co_reviewers(reviews).edges.count() == 0
     assert {(r.out_degree, round(r.pagerank, 9)) for r in pagerank.reviewer_ranks(reviews, 20).collect()} == {(49, 1.0)}
+
+
+def test_degrees_are_counted_without_a_list_of_edges(spark, odd, monkeypatch):
+    monkeypatch.delattr(graph, "pairs_within_groups")
+    assert same_rows(spark_rows(jobs.co_review_edge_count(spark, odd)), duck_rows(odd, graph.CO_REVIEW_EDGE_COUNT_SQL))
+    alone = reviews_of(spark, [("P1", "U1"), ("P2", "U2")])
+    assert spark_rows(graph.edge_count(pagerank.reviewer_degrees(alone))) == [(0, 0)]
