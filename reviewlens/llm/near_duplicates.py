@@ -10,17 +10,16 @@
 
 Equal texts are reduced to one before step 3. Inside a bucket everybody is first
 compared with one leader; all buckets of one leader form its family. Where that
-leaves a family in several classes, its members are lined up so that similar
-ones are neighbours, and cut into runs of bounded size. In a run all members are
-compared with each other. So a family that fits half a run loses no link, and in
-a larger one every member meets its leader and its nearest neighbours. The work
-grows with the number of documents, whatever the size of the families. Texts
-travel only to partners whose sketches, four bits of every sample, leave a
-similarity of 0.8 possible.
+leaves a family in several classes, everybody outside its largest class is
+compared with all members, so no link between two classes is lost. A large
+family is cut into blocks, and every two blocks that may hold such a link meet in
+a task of their own. Texts travel only to partners whose sketches, four bits of
+every sample, leave a similarity of 0.8 possible.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import cut_lineage, read_table, running_totals
+from reviewlens.llm.common import cut_lineage, read_table
 from reviewlens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -45,8 +44,10 @@ IDF_BUCKETS = 1 << 16
 CHUNK = 500
 # Members of a bucket find their leader in this many groups.
 PARTS = 32
-# Bytes of text in one run of neighbours; a shorter text counts as LEAST_BYTES.
-RUN_BYTES, LEAST_BYTES = 1 << 23, 1 << 12
+# Members of a family whose sketches, and bytes of text that, form one block; a shorter text counts as LEAST_BYTES.
+RUN_MEMBERS, RUN_BYTES, LEAST_BYTES = 1 << 11, 1 << 22, 1 << 12
+# Sketches that are compared at once with all others of a run.
+SKETCHES_AT_ONCE = 256
 # Shingles of a run that are compared at once.
 COLUMNS = 4096
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -293,22 +294,31 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, idf) -> DataFrame:
     return texts.mapInArrow(run, "a long, b long")
 
 
-def neighbour_runs(members: DataFrame) -> DataFrame:
-    """run, leader, id, class and sketch of all families that fall into several classes.
+def meeting_runs(rows: DataFrame, weight: str, most: int) -> DataFrame:
+    """``rows`` of families that fall into several classes, once for every ``run`` that they take part in.
 
-    Everybody is in two runs, of two orders, the second cut half a run later: a
-    family smaller than that is whole in one of them.
+    Every two members of different classes meet in a run. One of them is outside
+    the family's largest class: these others, in blocks of about ``most`` in
+    ``weight``, meet all members in such blocks. Families of one block share runs.
     """
-    open_families = members.groupBy("leader").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
-        "low <> high").select("leader")
-    rows = materialize(members.join(open_families, "leader").select("leader", "id", "class", "size", *SKETCH).distinct()
-                       .withColumn("size", F.greatest("size", F.lit(LEAST_BYTES))), "families")
-    runs = []
-    for i, order in enumerate((SKETCH, SKETCH[::-1])):
-        run = F.floor((F.col("before") + i * RUN_BYTES // 2) / RUN_BYTES) * 2 + i
-        runs.append(running_totals(rows, ["leader", *order], {"before": "size"}).select(
-            run.alias("run"), "leader", "id", "class", *SKETCH))
-    return runs[0].unionByName(runs[1])
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
+    classes = rows.groupBy("leader", "class").agg(F.sum(weight).alias("weight"))
+    sizes = materialize(
+        classes.groupBy("leader").agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "class")).alias("largest"))
+        .where("all > largest.weight")
+        .select("leader", "all", F.col("largest.class").alias("largest"), F.ceil(F.col("all") / most).alias("blocks"),
+                F.ceil((F.col("all") - F.col("largest.weight")) / most).alias("other_blocks")), "families")
+    shared_runs = math.ceil((sizes.where("blocks = 1").agg(F.sum("all")).first()[0] or 1) / most)
+    # A large family's sizes are looked up in parts, like its leader.
+    placed = rows.join(rows.select("leader", "part").distinct().join(sizes, "leader"), ["leader", "part"])
+    own, zero = F.xxhash64("id"), F.lit(0).cast("long")
+    as_member = F.transform(F.sequence(zero, F.col("other_blocks") - 1), lambda i: F.xxhash64(
+        "leader", i, F.pmod(own, "blocks")))
+    as_other = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda i: F.xxhash64(
+        "leader", F.pmod(own, "other_blocks"), i))
+    runs = (F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("leader"), F.lit(shared_runs))))
+            .when(F.col("class") == F.col("largest"), as_member).otherwise(F.array_union(as_member, as_other)))
+    return placed.select(F.explode(runs).alias("run"), *[c for c in rows.columns if c != "part"])
 
 
 def families(table: pa.Table) -> Iterator[pa.Table]:
@@ -323,17 +333,19 @@ def with_possible_partners(table: pa.Table) -> pa.Table:
     """The members of a run whose sketch is near enough to that of a family member of another class."""
     kept = []
     for family in families(table):
-        unlike = np.zeros((len(family), len(family)), np.uint8)
-        for name in SKETCH:
-            word = family[name].to_numpy().view(np.uint64)
-            bits = word[:, None] ^ word
-            bits |= bits >> np.uint64(1)
-            bits |= bits >> np.uint64(2)
-            unlike += np.bitwise_count(bits & np.uint64(0x1111111111111111))
-        classes = family["class"].to_numpy()
-        possible = (unlike <= MOST_UNLIKE) & (classes[:, None] != classes)
-        kept.append(family.filter(pa.array(possible.any(axis=1))))
-    return pa.concat_tables(kept).select(["run", "leader", "id"])
+        words = [family[name].to_numpy().view(np.uint64) for name in SKETCH]
+        classes, possible = family["class"].to_numpy(), []
+        for start in range(0, len(family), SKETCHES_AT_ONCE):
+            some = slice(start, start + SKETCHES_AT_ONCE)
+            unlike = np.zeros((len(classes[some]), len(family)), np.uint8)
+            for word in words:
+                bits = word[some, None] ^ word
+                bits |= bits >> np.uint64(1)
+                bits |= bits >> np.uint64(2)
+                unlike += np.bitwise_count(bits & np.uint64(0x1111111111111111))
+            possible.append(((unlike <= MOST_UNLIKE) & (classes[some, None] != classes)).any(axis=1))
+        kept.append(family.filter(pa.array(np.concatenate(possible))))
+    return pa.concat_tables(kept).select(["leader", "id", "class", "size"])
 
 
 def shared_weights(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -363,8 +375,8 @@ def shared_weights(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.nd
     return shared, np.array([w.sum() for w in weights])
 
 
-def links_in_runs(runs: DataFrame, docs: DataFrame, idf) -> DataFrame:
-    """(a, b) that connect all members of a run's families as their similar pairs do."""
+def links_between_classes(members: DataFrame, docs: DataFrame, idf) -> DataFrame:
+    """(a, b) that connect the classes of each family as all similar pairs of its members do."""
     def run(table: pa.Table) -> pa.Table:
         links = []
         for family in families(table):
@@ -379,8 +391,13 @@ def links_in_runs(runs: DataFrame, docs: DataFrame, idf) -> DataFrame:
             links += [(a, b) for a, b in zip(ids[first], ids, strict=True) if a != b]
         return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    possible = materialize(runs.groupBy("run").applyInArrow(with_possible_partners, "run long, leader long, id long"), "runs")
-    texts = possible.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+    rows = materialize(members.select("leader", "id", "class", F.greatest("size", F.lit(LEAST_BYTES)).alias("size"), *SKETCH)
+                       .distinct(), "members")
+    possible = materialize(
+        meeting_runs(rows.withColumn("one", F.lit(1)), "one", RUN_MEMBERS).groupBy("run")
+        .applyInArrow(with_possible_partners, "leader long, id long, class long, size long").distinct(), "possible")
+    runs = meeting_runs(possible, "size", RUN_BYTES).select("run", "leader", "id")
+    texts = runs.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
     return texts.groupBy("run").applyInArrow(run, "a long, b long")
 
 
@@ -430,7 +447,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     links = materialize(similar_pairs(tested, docs, idf), "links")
     joined = components(links).select(F.col("doc_id").alias("id"), "class_id")
     members = members.join(joined, "id", "left").withColumn("class", F.coalesce("class_id", "id"))
-    links = links.unionByName(materialize(links_in_runs(neighbour_runs(members), docs, idf), "links"))
+    links = links.unionByName(materialize(links_between_classes(members, docs, idf), "links"))
     classes = components(links)
     named = texts.join(classes, texts.first_id == classes.doc_id, "left").select(
         "digest", F.coalesce("class_id", "first_id").alias("class_id"))

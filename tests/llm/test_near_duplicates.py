@@ -39,6 +39,28 @@ def test_links_of_a_large_family_are_found(spark):
     assert len({classes[d] for d in classes}) > 250
 
 
+def test_families_larger_than_a_run_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "RUN_BYTES", 8 * near_duplicates.LEAST_BYTES)
+    monkeypatch.setattr(near_duplicates, "RUN_MEMBERS", 16, raising=False)
+    rng = random.Random(3)
+    # Copies with a few edits each are less than similar to each other, but for a partner with two more edits.
+    base, texts = [f"w{i}" for i in range(150)], []
+    for _ in range(150):
+        words = base[:]
+        for edits in (4, 2):
+            for at in rng.sample(range(150), edits):
+                words[at] = f"e{rng.randrange(10 ** 6)}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(df).collect()}
+    idf = near_duplicates.shingle_weights(df)
+    shared, totals = near_duplicates.shared_weights(texts, idf)
+    pairs = np.argwhere(np.triu(shared >= near_duplicates.SIMILARITY * (totals[:, None] + totals - shared), 1))
+    assert len(set(classes.values())) > 1
+    assert [(a, b) for a, b in pairs if classes[a] != classes[b]] == []
+
+
 def test_shared_weights_are_exact():
     idf = np.random.default_rng(1).random(near_duplicates.IDF_BUCKETS) + 1
     texts = ["a b c d e f a b c d e f a b c d e", "a b c d e f g", "h", "b c d e f a b c d e"]
