@@ -50,6 +50,8 @@ RUN_MEMBERS, RUN_BYTES, LEAST_BYTES = 1 << 11, 1 << 22, 1 << 12
 SKETCHES_AT_ONCE = 256
 # Shingles of a run that are compared at once.
 COLUMNS = 4096
+# Bits that tell which documents may be wanted: 8 MB, whatever the size of the corpus.
+FILTER_BITS = 1 << 26
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -170,11 +172,30 @@ def samples_unlike(a: list[str], b: list[str]) -> Column:
     return total
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents that share no band of plain samples with one of a lesser doc_id.
+def possibly_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and a few others.
 
-    These stand for all others in the document frequencies. Texts without words
-    have no shingles and are left out.
+    A join of the rest with ``ids`` then moves few texts in vain.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    found = (ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))").alias("bits")).toArrow())
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(words)
+
+    @F.arrow_udf("boolean")
+    def is_set(slots: pa.Array) -> pa.Array:
+        slots = slots.to_numpy(zero_copy_only=False)
+        return pa.array((bits.value[slots >> 6] >> (slots & 63)) & 1 == 1)
+
+    return docs.where(is_set(slot))
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """doc_id of the documents that share a band of plain samples with one of a lesser doc_id.
+
+    The others stand for them in the document frequencies.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,26 +208,33 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     first = bands.select("doc_id", F.explode("bands").alias("band")).groupBy("band").agg(F.min("doc_id").alias("doc_id"))
     # Who is first in all of its bands appears once for each.
     chosen = first.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= BANDS)
-    return docs.join(chosen, "doc_id", "left_semi")
+    return docs.select("doc_id").distinct().join(chosen, "doc_id", "left_anti")
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of each hash bucket, each group of copies counted once.
 
     65,536 buckets whatever the size of the corpus: shingles of more than one
-    document in a few dozen stand out, rarer ones weigh about the same.
+    document in a few dozen stand out, rarer ones weigh about the same. All
+    documents are counted where they lie, and later copies taken off again.
+    Texts without words have no shingles and do not count.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(IDF_BUCKETS + 1, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                counts[np.unique(bucket(all_shingles(text.as_py())))] += 1
-                counts[IDF_BUCKETS] += 1
+                hashes = all_shingles(text.as_py())
+                if len(hashes):
+                    counts[np.unique(bucket(hashes))] += 1
+                    counts[IDF_BUCKETS] += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "n": counts[used]})
 
     counts = np.zeros(IDF_BUCKETS + 1)
-    found = one_of_each_group(docs).select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).toArrow()
+    copies = materialize(later_copies(docs), "copies")
+    copied = possibly_in(docs, copies).join(copies, "doc_id", "left_semi")
+    every, again = (d.select("text").mapInArrow(run, "bucket int, n long") for d in (docs, copied))
+    found = every.unionByName(again.select("bucket", (-F.col("n")).alias("n"))).groupBy("bucket").agg(F.sum("n")).toArrow()
     counts[found.column(0).to_numpy()] = found.column(1).to_numpy()
     # Shingles that only uncounted copies have are as rare as those of one document.
     return np.log((counts[-1] + 1) / (np.maximum(counts[:-1], 1) + 1)) + 1
@@ -269,7 +297,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, idf) -> DataFrame:
     grouped = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), "chunks").alias("chunk"))
     wanted = (grouped.select("a", "chunk", F.col("b").alias("doc_id"))
               .unionByName(grouped.select("a", "chunk", F.col("a").alias("doc_id")).distinct()))
-    texts = (wanted.join(docs.select("doc_id", "text"), "doc_id")
+    texts = (wanted.join(possibly_in(docs.select("doc_id", "text"), wanted), "doc_id")
              .repartition("a", "chunk").sortWithinPartitions("a", "chunk", F.col("doc_id") != F.col("a"))
              .select("a", "doc_id", "text"))
 
@@ -397,7 +425,8 @@ def links_between_classes(members: DataFrame, docs: DataFrame, idf) -> DataFrame
         meeting_runs(rows.withColumn("one", F.lit(1)), "one", RUN_MEMBERS).groupBy("run")
         .applyInArrow(with_possible_partners, "leader long, id long, class long, size long").distinct(), "possible")
     runs = meeting_runs(possible, "size", RUN_BYTES).select("run", "leader", "id")
-    texts = runs.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+    wanted = possibly_in(docs.select("doc_id", "text"), possible.select(F.col("id").alias("doc_id")))
+    texts = runs.join(wanted.withColumnRenamed("doc_id", "id"), "id")
     return texts.groupBy("run").applyInArrow(run, "a long, b long")
 
 
