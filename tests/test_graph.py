@@ -208,3 +208,20 @@ def test_degrees_are_counted_without_a_list_of_edges(spark, odd, monkeypatch):
     assert same_rows(spark_rows(jobs.co_review_edge_count(spark, odd)), duck_rows(odd, graph.CO_REVIEW_EDGE_COUNT_SQL))
     alone = reviews_of(spark, [("P1", "U1"), ("P2", "U2")])
     assert spark_rows(graph.edge_count(pagerank.reviewer_degrees(alone))) == [(0, 0)]
+
+
+def test_convergence_ends_the_rounds(spark, monkeypatch):
+    written, materialize = [], pagerank.materialize
+    monkeypatch.setattr(pagerank, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    reviews = reviews_of(spark, [(f"P{i % 7}", f"U{i % 30}") for i in range(60)] + [("P9", "U1"), ("P9", "W")])
+    ranks = dict(spark_rows(pagerank.reviewer_pagerank(reviews, tolerance=1e-7)))
+    # Ten rounds each; the bound that holds for every graph asks for more than 130.
+    assert written.count("pagerank-ranks") < 10
+    edges = spark_rows(graph.co_review_edges(reviews))
+    degree, limit = Counter(s for s, _ in edges), dict.fromkeys(ranks, 1.0)
+    for _ in range(200):
+        passed = Counter()
+        for s, d in edges:
+            passed[d] += limit[s] / degree[s]
+        limit = {v: 0.15 + 0.85 * passed[v] for v in degree}
+    assert ranks.keys() == limit.keys() and all(abs(ranks[k] - limit[k]) <= 1e-7 * limit[k] for k in limit)
