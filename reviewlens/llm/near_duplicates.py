@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.common import cut_lineage, read_table
-from reviewlens.session import materialize
+from reviewlens.session import materialize, settings
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -39,6 +39,8 @@ BANDS, ROWS = 12, 4
 # samples on average, and in more than 20 once in 10,000 times.
 SKETCH, MOST_UNLIKE = ("s0", "s1", "s2"), 20
 SHINGLES_AT_ONCE = 2048
+# Texts that a Python worker receives at once: a task holds this many, however many it reads.
+TEXTS_AT_ONCE = 500
 IDF_BUCKETS = 1 << 16
 # A leader is compared with at most about this many members in one group of rows.
 CHUNK = 500
@@ -104,9 +106,14 @@ def bucket(hashes: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Quantiles of the Gamma(2, 1) distribution at 65,536 even steps, their inverses and logarithms."""
-    x = np.linspace(0, 40, 2_000_001)
     steps = (np.arange(1 << 16) + 0.5) / (1 << 16)
-    quantiles = np.interp(steps, 1 - np.exp(-x) * (1 + x), x)
+    quantiles = np.empty(len(steps))
+    # Every worker makes this table, so the fine grid behind it is never held as a whole.
+    for start in range(0, 2_000_000, 20_000):
+        x = np.arange(start, start + 20_001) * (40 / 2_000_000)
+        below = 1 - np.exp(-x) * (1 + x)
+        some = slice(*np.searchsorted(steps, below[[0, -1]]))
+        quantiles[some] = np.interp(steps[some], below, x)
     return tuple(f.astype(np.float32) for f in (quantiles, 1 / quantiles, np.log(quantiles)))
 
 
@@ -199,7 +206,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [all_shingles(text.as_py()) for text in batch.column(1)]
+            found = (all_shingles(text.as_py()) for text in batch.column(1))
             keys = [plain_bands(hashes) if len(hashes) else None for hashes in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))],
                                              names=["doc_id", "bands"])
@@ -465,7 +472,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     doc_id give one row; rows with a null doc_id are left out. An empty table
     gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(TEXTS_AT_ONCE)}):
+        return _duplicate_classes(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL"))
+
+
+def _duplicate_classes(docs: DataFrame) -> DataFrame:
     idf = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs))
     signed = materialize(signatures(docs, idf), "signatures")
     texts = materialize(signed.groupBy("digest").agg(
