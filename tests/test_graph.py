@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,3 +239,18 @@ def test_convergence_ends_the_rounds(spark, monkeypatch):
             passed[d] += limit[s] / degree[s]
         limit = {v: 0.15 + 0.85 * passed[v] for v in degree}
     assert ranks.keys() == limit.keys() and all(abs(ranks[k] - limit[k]) <= 1e-7 * limit[k] for k in limit)
+
+
+def test_edges_are_never_shuffled(spark, monkeypatch):
+    # Made-up reviews: two reviewers share all products, a third one of them, and a fourth none.
+    reviews = reviews_of(spark, [(f"P{i}", u) for i in range(9) for u in ("A", "B")] + [("P3", "C"), ("Q", "D")])
+    expected = [("A", "B"), ("A", "C"), ("B", "A"), ("B", "C"), ("C", "A"), ("C", "B")]
+    for threshold in (1, 20):
+        found = graph.co_review_edges(reviews, hot_threshold=threshold)
+        assert sorted(spark_rows(found)) == expected
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("FlatMapGroups") < plan.index("Exchange")
+    monkeypatch.setattr(graph, "PAIRS_AT_ONCE", 20)
+    rows = pa.table({"key": [i % 3 for i in range(40)], "node": list(range(40)), **dict.fromkeys(("own", "low", "high"), [0] * 40)})
+    pairs = [p for batch in graph._pairs_of_blocks(rows, "key", "node", []) for p in zip(*batch.to_pydict().values(), strict=True)]
+    assert sorted(pairs) == [(a, b) for a in range(40) for b in range(40) if a != b and a % 3 == b % 3]
