@@ -244,9 +244,9 @@ def test_convergence_ends_the_rounds(spark, monkeypatch):
 def test_edges_are_never_shuffled(spark, monkeypatch):
     # Made-up reviews: two reviewers share all products, a third one of them, and a fourth none.
     reviews = reviews_of(spark, [(f"P{i}", u) for i in range(9) for u in ("A", "B")] + [("P3", "C"), ("Q", "D")])
-    expected = [("A", "B"), ("A", "C"), ("B", "A"), ("B", "C"), ("C", "A"), ("C", "B")]
+    expected = [("A", "B", 2), ("A", "C", 2), ("B", "A", 2), ("B", "C", 2), ("C", "A", 2), ("C", "B", 2)]
     for threshold in (1, 20):
-        found = graph.co_review_edges(reviews, hot_threshold=threshold)
+        found = graph.co_review_adjacency(reviews, hot_threshold=threshold)
         assert sorted(spark_rows(found)) == expected
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.index("FlatMapGroups") < plan.index("Exchange")
