@@ -158,3 +158,15 @@ def test_text_files_become_finished_reports(spark, tmp_path):
     assert (tmp_path / "reports/out/second.txt").read_text() == ""
     with pytest.raises(FileExistsError):
         answer_from_text(spark, str(tmp_path / "in"), commands, str(tmp_path / "reports"))
+
+
+def test_lines_loaded_before_are_not_parsed_again(spark, monkeypatch):
+    given, parse = [], ingest.parse_review_lines
+    monkeypatch.setattr(ingest, "parse_review_lines", lambda lines: given.append(lines.count()) or parse(lines))
+    store = work_dir(spark, "store")
+    ingest.load_lines(lines_df(spark, [GOOD, "", GOOD]), store)
+    ingest.load_lines(lines_df(spark, [GOOD, "", GOOD, GOOD]), store)
+    ingest.load_lines(lines_df(spark, [GOOD, "", GOOD, GOOD]), store)
+    assert given == [3, 1, 0]
+    assert sorted(r.line_no for r in ingest.stored_reviews(spark, store).collect()) == [1, 3, 4]
+    assert [r.line_no for r in ingest.stored_quarantine(spark, store).collect()] == [2]
