product_keywords: count words where a product's texts meet

Symptom: With more reviews than a task's memory holds, tasks spilled while they counted words per product, merged the counts and sorted them for the ranking.
Evidence: A trial with a small heap spilled in all three places. Over 0.06 GB of reviews, split words made most of the 311 MB shuffled, and tasks took 907 seconds a GB.
Fix: Texts move to their product before they are split, in as many tasks as there are reviews for. The most common words, a list of bounded length, are weighed where they lie. A product with very many reviews is still counted by many tasks.
Effect: at 1 GB of input CPU 906 -> 576 s, shuffle 3.36 -> 0.88 GB, spill 0.46 -> 0.00 GB, read 0.93 -> 1.58 GB, longest task 37 -> 3 s, peak JVM execution memory of a task 885 -> 105 MB; at 6 GB of input CPU 4904 -> 2310 s, shuffle 22.94 -> 5.21 GB, spill 7.10 -> 0.00 GB, read 6.66 -> 9.33 GB, longest task 65 -> 4 s, peak JVM execution memory of a task 1678 -> 239 MB; with hot keys, at 1 GB of input CPU 830 -> 629 s, shuffle 3.38 -> 0.88 GB, spill 0.34 -> 0.00 GB, read 0.93 -> 1.58 GB, longest task 36 -> 3 s, peak JVM execution memory of a task 885 -> 105 MB.

@@ -2,33 +2,57 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import tie_key, words
 from reviewlens.operators.words import WORDS_CTE_SQL
-from reviewlens.session import materialize
+from reviewlens.session import materialize, settings
+
+# Reviews whose words one task counts. A product with more of them is counted by many tasks.
+TASK_REVIEWS = 10_000
+# The longest list of products or words that is sent to every task.
+LISTED = 100_000
+
+
+def _review_counts(texts: DataFrame) -> DataFrame:
+    """Reviews with each word, per product."""
+    return (texts.select("product_id", F.explode(F.array_distinct(words("review_text"))).alias("word"))
+            .groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("review_count")))
 
 
 def product_keywords(reviews: DataFrame, k: int) -> DataFrame:
     """Per product, its k words of greatest weight: reviews with the word x ln((N + 1) / (products with it + 1)).
 
     N is the number of products. Weights equal to 10 places tie and go by word.
-    Each review sends a word once, and tasks add up per product and word before
-    the shuffle. The filter on the position becomes a group limit, so only k
-    words per product and task travel to the ranking.
+    Texts move to their product before they are split, because they are smaller
+    than their words. The number of tasks follows the number of reviews, so that
+    none holds more words when there are more reviews. Most rows are of common
+    words, which are weighed where they lie; only rows of the others move.
     """
     if k < 0:
         raise ValueError("k must not be negative")
-    n = reviews.agg(F.count_distinct("product_id")).first()[0]
-    counts = materialize(reviews.select("product_id", F.explode(F.array_distinct(words("review_text"))).alias("word"))
-                         .groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("review_count")), "product-words")
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("product_count"))
+    spark = reviews.sparkSession
+    n, total = reviews.agg(F.count_distinct("product_id"), F.count(F.lit(1))).first()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / TASK_REVIEWS))
+    texts = reviews.select("product_id", "review_text").where(F.col("review_text").isNotNull())
+    busy = F.broadcast(reviews.groupBy("product_id").count().where(F.col("count") > max(TASK_REVIEWS, total / LISTED)))
+    counts = materialize(
+        _review_counts(texts.join(busy, "product_id", "left_anti").repartition(tasks, "product_id"))
+        .unionByName(_review_counts(texts.join(busy, "product_id", "left_semi"))), "product-words")
+    spread = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("product_count")), "words")
+    common = F.broadcast(spread.where(F.col("product_count") > counts.count() / LISTED))
+    weighed = counts.join(common, "word").unionByName(counts.join(common, "word", "left_anti").join(spread, "word"))
     weight = F.col("review_count") * F.log(F.lit(n + 1) / (F.col("product_count") + 1))
     order = Window.partitionBy("product_id").orderBy(F.desc("_key"), F.asc("word"))
-    return (counts.join(spread, "word").withColumn("weight", weight).withColumn("_key", tie_key("weight"))
-            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-            .select("product_id", "position", "word", "review_count", "product_count", "weight"))
+    ranked = (weighed.withColumn("weight", weight).withColumn("_key", tie_key("weight"))
+              .withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+              .select("product_id", "position", "word", "review_count", "product_count", "weight"))
+    # Small splits: a task ranks the words of one file, not of as many files as a default split takes.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        return materialize(ranked, "product-keywords")
 
 
 # The same result as an SQL statement (DuckDB dialect), checked by the tests.
