@@ -254,3 +254,15 @@ def test_edges_are_never_shuffled(spark, monkeypatch):
     rows = pa.table({"key": [i % 3 for i in range(40)], "node": list(range(40)), **dict.fromkeys(("own", "low", "high"), [0] * 40)})
     pairs = [p for batch in graph._pairs_of_blocks(rows, "key", "node", []) for p in zip(*batch.to_pydict().values(), strict=True)]
     assert sorted(pairs) == [(a, b) for a in range(40) for b in range(40) if a != b and a % 3 == b % 3]
+
+
+def test_reviewers_with_their_degree_are_found_by_number(spark, monkeypatch):
+    given, find = [], graph.pairs_within_groups
+    monkeypatch.setattr(graph, "pairs_within_groups", lambda pairs, *rest: given.append(pairs.dtypes) or find(pairs, *rest))
+    # Made-up reviews: a repeated one, an empty user id, and some without a product or a user.
+    reviews = reviews_of(spark, [("P1", "A"), ("P1", "A"), ("P1", ""), ("P2", "A"), ("P2", "B"), (None, "A"), (None, "C"),
+                                 ("P1", None), ("P2", None), ("P3", "D")])
+    found = sorted(spark_rows(graph.co_review_adjacency(reviews)))
+    assert found == [("", "A", 1), ("A", "", 2), ("A", "B", 2), ("B", "A", 1)]
+    assert given == [[("key", "int"), ("node", "int")]] * 2
+    assert spark_rows(graph.co_review_adjacency(reviews.where("false"))) == []
