@@ -266,3 +266,16 @@ def test_reviewers_with_their_degree_are_found_by_number(spark, monkeypatch):
     assert found == [("", "A", 1), ("A", "", 2), ("A", "B", 2), ("B", "A", 1)]
     assert given == [[("key", "int"), ("node", "int")]] * 2
     assert spark_rows(graph.co_review_adjacency(reviews.where("false"))) == []
+
+
+def test_rows_of_a_reviewer_lie_together_before_they_are_copied(spark, monkeypatch):
+    given, find = [], graph.pairs_within_groups
+    monkeypatch.setattr(graph, "pairs_within_groups", lambda pairs, *rest: given.append(pairs) or find(pairs, *rest))
+    # Made-up reviews: one user reviewed everything, one has an empty id, and some rows are repeated or lack an id.
+    rows = [(f"P{i % 30}", f"U{i * 7 % 50}") for i in range(200)] + [(f"P{i}", "V") for i in range(30)]
+    rows += rows[:20] + [("P1", ""), (None, "U1"), ("P1", None)]
+    found = spark_rows(graph.co_review_edges(reviews_of(spark, rows)))
+    kept = {(p, u) for p, u in rows if p is not None and u is not None}
+    assert sorted(found) == sorted({(u, v) for p, u in kept for q, v in kept if p == q and u != v})
+    parts = [[(r.user_id, r.product_id) for r in part] for part in given[0].rdd.glom().collect()]
+    assert sum(map(len, parts)) == len(kept) and all(part == sorted(part) for part in parts)
